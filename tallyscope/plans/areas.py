@@ -32,6 +32,7 @@ from tallyscope.operators.growth import (
 from tallyscope.operators.panel import period_sum, to_panel
 from tallyscope.sources.tables import coded_in_periods, coded_values, read_table
 from tallyscope.sources.workspace import run_dir
+from tallyscope.functions import sql_text
 
 P = PERIODS
 POP = [f"pop_{p}" for p in P]
@@ -368,3 +369,185 @@ def approx_distinct_units(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     """
     rows = read_table(spark, data_dir, "coded_records").where(F.col("stusab").isNotNull())
     return rows.groupBy("period", "stusab").agg(F.approx_count_distinct("logrecno", rsd).alias("units"))
+
+
+def _geography_growth(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+    rows = coded_values(
+        spark,
+        data_dir,
+        ["p0010001"],
+        keep=["period", level],
+        where=F.col(level).isNotNull() & coded_in_periods(P),
+        rename={"p0010001": "value"},
+    )
+    panel = with_growth(to_panel(rows, [level]))
+    return _doubles(panel, POP).select(level, *POP, "growth_2000_2010", "growth_2010_2020", "growth_2000_2020")
+
+
+def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region (text exactly as stored) present in every period: totals and growth between periods."""
+    return _geography_growth(spark, data_dir, "region")
+
+
+def division_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division (text exactly as stored) present in every period: totals and growth between periods."""
+    return _geography_growth(spark, data_dir, "division")
+
+
+# ------------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the area reports return, over the raw tables.
+
+_AREAS = sql_text.area_panel_sql()
+
+PERIOD_TOTALS_SQL = f"""
+SELECT CAST(sum(CASE WHEN period = 2000 THEN v END) AS DOUBLE) AS pop_2000,
+       CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS pop_2010,
+       CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS pop_2020
+FROM (SELECT period, {sql_text.parse('p0010001')} AS v FROM {sql_text.CODED})
+"""
+
+PERIOD_GROWTH_SQL = f"""
+SELECT stusab, pop_2000, pop_2010, {sql_text.growth('pop_2000', 'pop_2010')} AS growth_2000_2010,
+       pop_2020, {sql_text.growth('pop_2010', 'pop_2020')} AS growth_2010_2020
+FROM ({_AREAS})
+"""
+
+TREND_PROJECTION_SQL = f"""
+SELECT stusab, pop_2000, pop_2010, {sql_text.projection('pop_2000', 'pop_2010')} AS projected_2020, pop_2020
+FROM ({_AREAS})
+"""
+
+GROWTH_RANKING_SQL = f"""
+SELECT stusab, pop_2020, pop_2010, pop_2000, growth,
+       CAST(row_number() OVER (ORDER BY growth DESC NULLS LAST, stusab) AS INTEGER) AS position
+FROM (SELECT *, {sql_text.growth('pop_2000', 'pop_2020')} AS growth FROM ({_AREAS}))
+ORDER BY position
+"""
+
+TOP_GROWTH_AREAS_SQL = f"SELECT * FROM ({GROWTH_RANKING_SQL}) WHERE position <= 20 ORDER BY position"
+
+DECLINING_ENTITIES_SQL = f"""
+SELECT stusab, pop_2020, pop_2010, pop_2000, growth,
+       CAST(row_number() OVER (ORDER BY growth, stusab) AS INTEGER) AS position
+FROM (SELECT *, {sql_text.growth('pop_2000', 'pop_2020')} AS growth FROM ({_AREAS}))
+WHERE growth < 0
+ORDER BY position
+"""
+
+DECLINE_BY_PERIOD_SQL = f"""
+SELECT stusab, pop_2020, pop_2010, pop_2000, growth,
+       CAST(row_number() OVER (ORDER BY growth, stusab) AS INTEGER) AS position,
+       {sql_text.growth('pop_2010', 'pop_2020')} AS growth_2010_2020,
+       {sql_text.growth('pop_2000', 'pop_2010')} AS growth_2000_2010
+FROM (SELECT *, {sql_text.growth('pop_2000', 'pop_2020')} AS growth FROM ({_AREAS}))
+WHERE growth < 0
+ORDER BY position
+"""
+
+LINEAR_TREND_PROJECTION_SQL = f"""
+SELECT stusab, pop_2000, pop_2010, pop_2020, {sql_text.trend('pop_2000', 'pop_2010', 'pop_2020')} AS projected_2030
+FROM ({_AREAS})
+"""
+
+
+def _slice_sql(member: str, zone: str) -> str:
+    return f"""
+SELECT CAST(sum(CASE WHEN period = 2000 THEN v END) AS DOUBLE) AS pop_2000,
+       CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS pop_2010,
+       CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS pop_2020,
+       '{zone}' AS zone
+FROM (SELECT period, {sql_text.parse('p0010001')} AS v FROM {sql_text.CODED} WHERE {member})
+"""
+
+
+REGION_TOTALS_SQL = _slice_sql("region = 'Northeast'", "Northeast")
+DIVISION_TOTALS_SQL = _slice_sql("division = 'West_South_Central'", "Southwest")
+MERGED_DIVISION_TOTALS_SQL = _slice_sql("division IN ('East_South_Central', 'South_Atlantic')", "Southeast")
+
+STRICT_MERGED_ZONE_TOTALS_SQL = f"""
+SELECT {', '.join(
+    f"CAST(sum(CASE WHEN period = {p} AND division = 'East_South_Central' THEN v END)"
+    f" + sum(CASE WHEN period = {p} AND division = 'South_Atlantic' THEN v END) AS DOUBLE) AS pop_{p}"
+    for p in PERIODS)},
+       'Southeast' AS zone
+FROM (SELECT period, division, {sql_text.parse('p0010001')} AS v FROM {sql_text.CODED})
+"""
+
+SINGLE_MEASURE_TOTAL_SQL = f"""
+SELECT 2000 AS period, 'p0010003' AS measure, CAST(sum({sql_text.parse('p0010003')}) AS DOUBLE) AS total
+FROM {sql_text.CODED} WHERE period = 2000
+"""
+
+
+def _geography_growth_sql(level: str) -> str:
+    return f"""
+SELECT {level}, pop_2000, pop_2010, pop_2020,
+       {sql_text.growth('pop_2000', 'pop_2010')} AS growth_2000_2010,
+       {sql_text.growth('pop_2010', 'pop_2020')} AS growth_2010_2020,
+       {sql_text.growth('pop_2000', 'pop_2020')} AS growth_2000_2020
+FROM (
+  SELECT {level},
+         CAST(sum(CASE WHEN period = 2000 THEN v END) AS DOUBLE) AS pop_2000,
+         CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS pop_2010,
+         CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS pop_2020
+  FROM (SELECT period, {level}, {sql_text.parse('p0010001')} AS v FROM {sql_text.CODED} WHERE {level} IS NOT NULL)
+  GROUP BY {level}
+  HAVING count(*) FILTER (WHERE period = 2000) > 0 AND count(*) FILTER (WHERE period = 2010) > 0
+     AND count(*) FILTER (WHERE period = 2020) > 0)
+"""
+
+
+REGION_GROWTH_SQL = _geography_growth_sql("region")
+DIVISION_GROWTH_SQL = _geography_growth_sql("division")
+
+
+def _area_share_sql(whole: str, part: str, whole_name: str, part_name: str) -> str:
+    return f"""
+SELECT period, stusab, CAST(w AS DOUBLE) AS {whole_name}, CAST(p AS DOUBLE) AS {part_name},
+       {sql_text.share('p', 'w')} AS share
+FROM (SELECT period, stusab, sum({sql_text.parse(whole)}) AS w, sum({sql_text.parse(part)}) AS p
+      FROM {sql_text.CODED} WHERE stusab IS NOT NULL GROUP BY period, stusab)
+"""
+
+
+MULTI_CATEGORY_SHARE_SQL = _area_share_sql("p0010001", "p0010009", "total", "multi")
+ORIGIN_SHARE_SQL = _area_share_sql("p0020001", "p0020002", "total", "origin")
+
+LATE_ARRIVALS_SQL = f"""
+SELECT period, stusab, count(*) AS records,
+       count(*) FILTER (WHERE loaded_at >= make_timestamp(period + 1, 9, 1, 0, 0, 0)) AS late,
+       {sql_text.share('count(*) FILTER (WHERE loaded_at >= make_timestamp(period + 1, 9, 1, 0, 0, 0))', 'count(*)')}
+         AS late_share
+FROM {sql_text.CODED} WHERE stusab IS NOT NULL
+GROUP BY period, stusab
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT period, stusab, count(*) AS repeated_records, sum(n - 1) AS extra_rows
+FROM (SELECT record_id, period, stusab, count(*) AS n FROM coded_records GROUP BY ALL HAVING count(*) > 1)
+GROUP BY period, stusab
+"""
+
+AREA_RANK_CHANGE_SQL = f"""
+SELECT stusab, total_2010, total_2020,
+       CAST(CASE WHEN total_2010 IS NOT NULL THEN rank() OVER (PARTITION BY total_2010 IS NULL ORDER BY total_2010 DESC) END AS INTEGER) AS rank_2010,
+       CAST(CASE WHEN total_2020 IS NOT NULL THEN rank() OVER (PARTITION BY total_2020 IS NULL ORDER BY total_2020 DESC) END AS INTEGER) AS rank_2020,
+       rank_2010 - rank_2020 AS rank_change
+FROM (
+  SELECT stusab,
+         CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS total_2010,
+         CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS total_2020
+  FROM (SELECT period, stusab, {sql_text.parse('p0010001')} AS v FROM {sql_text.CODED} WHERE stusab IS NOT NULL)
+  GROUP BY stusab
+  HAVING count(*) FILTER (WHERE period = 2010) > 0 AND count(*) FILTER (WHERE period = 2020) > 0)
+"""
+
+GROWTH_REPORT_SQL = f"""
+SELECT stusab, pop_2000, pop_2010, pop_2020,
+       {sql_text.growth('pop_2000', 'pop_2010')} AS growth_2000_2010,
+       {sql_text.growth('pop_2010', 'pop_2020')} AS growth_2010_2020,
+       g AS growth_2000_2020,
+       {sql_text.projection('pop_2000', 'pop_2010')} AS projected_2020,
+       CAST(CASE WHEN g IS NOT NULL THEN rank() OVER (PARTITION BY g IS NULL ORDER BY g DESC) END AS INTEGER) AS growth_rank
+FROM (SELECT *, {sql_text.growth('pop_2000', 'pop_2020')} AS g FROM ({_AREAS}))
+"""
