@@ -61,10 +61,14 @@ def parse_measure(c: str | Column) -> Column:
     exponent allowed), then rounded half away from zero to one place.  Empty,
     null or malformed text (``1,204``, ``n/a``) gives null; so does a value too
     large for the type.
+
+    Plain whole numbers, nearly every cell, take a fast integer cast; only the
+    rest go through the wide decimal parse.
     """
-    text = F.btrim(col_of(c).cast("string"), F.lit(_PAD))
-    read = text.try_cast(_READ_TYPE)
-    return F.round(read, 1).try_cast(VALUE_TYPE)
+    raw = col_of(c).cast("string")
+    whole = raw.try_cast("long").try_cast(VALUE_TYPE)
+    read = F.btrim(raw, F.lit(_PAD)).try_cast(_READ_TYPE)
+    return F.coalesce(whole, F.round(read, 1).try_cast(VALUE_TYPE))
 
 
 def _sign(x: Column) -> Column:

@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold.  Sides here are narrow (a few keys and
+# values), so this stays far below executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it at or below ``max_rows``.
+
+    The frame is cached for the count and the join that follows.  Above the
+    bound the plain frame is returned: Spark then shuffles both sides, and
+    adaptive execution splits any skewed partition.
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

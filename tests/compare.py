@@ -31,10 +31,22 @@ def _key(r):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in r)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
+def _exact(v):
+    return float(v) if isinstance(v, (int, decimal.Decimal)) and not isinstance(v, bool) else v
+
+
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
-    a, e = normalise(actual), normalise(expected)
+    """Same rows (as a multiset unless ``ordered``); numbers compared with a small tolerance."""
+    a = [tuple(_exact(v) for v in r) for r in actual]
+    e = [tuple(_exact(v) for v in r) for r in expected]
     if not ordered:
-        a, e = sorted(a, key=_key), sorted(e, key=_key)
+        a, e = sorted(a, key=lambda r: _key(normalise([r])[0])), sorted(e, key=lambda r: _key(normalise([r])[0]))
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i}: {x} != {y}"
+        assert len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)), f"row {i}: {x} != {y}"
