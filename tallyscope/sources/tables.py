@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyscope.functions.measures import MEASURES, PERIODS, parse_measure
@@ -40,13 +40,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
+def distinct_records(df: DataFrame, key: str = "record_id", wide: int = 32) -> DataFrame:
     """Keep one row per ``key``; delivered copies are exact, so any row will do.
 
-    Planned as a hash aggregate on ``key``: one shuffle, evenly spread because
-    a key holds at most a handful of copies.
+    One shuffle on ``key``, evenly spread because a key holds at most a
+    handful of copies.  Narrow rows are collapsed with a hash aggregate.  Rows
+    wider than ``wide`` columns are numbered within their key instead and the
+    first kept: carrying every column through one aggregate buffer each is
+    far slower than a sort-based pass, and the filter on the row number lets
+    Spark drop most copies before the shuffle.
     """
-    return df.dropDuplicates([key])
+    if len(df.columns) <= wide:
+        return df.dropDuplicates([key])
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return df.withColumn("_copy", nth).where(F.col("_copy") == 1).drop("_copy")
 
 
 def coded_values(
