@@ -11,6 +11,7 @@ from tallyscope.functions.measures import as_double, parse_measure
 from tallyscope.sources.reports import input_fingerprint, write_table_once
 from tallyscope.sources.tables import coded_values, distinct_records, read_table
 from tallyscope.sources.workspace import run_dir
+from tallyscope.functions import sql_text
 
 
 _WIDE = DecimalType(38, 1)
@@ -135,3 +136,51 @@ def geography_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame
     return joined.where(differs).select(
         "record_id", "stusab", "region", "division", "expected_region", "expected_division"
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+MEASURE_PARSE_AUDIT_SQL = f"""
+SELECT record_id, period, stusab, p0010001 AS raw, CAST({sql_text.parse('p0010001')} AS DOUBLE) AS parsed
+FROM {sql_text.CODED}
+WHERE p0010001 IS NULL OR NOT regexp_full_match(p0010001, '[0-9]+')
+"""
+
+GEOGRAPHY_CONSISTENCY_CHECK_SQL = """
+SELECT r.record_id, r.stusab, r.region, r.division, a.region AS expected_region, a.division AS expected_division
+FROM (SELECT DISTINCT record_id, stusab, region, division FROM coded_records WHERE stusab IS NOT NULL) r
+LEFT JOIN areas a ON a.stusab = r.stusab
+WHERE a.stusab IS NULL OR r.region IS DISTINCT FROM a.region OR r.division IS DISTINCT FROM a.division
+"""
+
+
+def _rule_sql(name: str, left: str, right: str, cells) -> str:
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cells)
+    return (
+        f"SELECT record_id, '{name}' AS rule, CAST({left} AS DOUBLE) AS l, CAST({right} AS DOUBLE) AS r "
+        f"FROM parsed WHERE {present} AND ({left}) <> ({right})"
+    )
+
+
+def _parsed_cte(cells) -> str:
+    cols = ", ".join(f"{sql_text.parse(c)} AS {c}" for c in cells)
+    return f"WITH parsed AS (SELECT record_id, {cols} FROM {sql_text.CODED})"
+
+
+_SUB_CELLS = sorted({c for total, parts in SUBTOTAL_RULES for c in (total, *parts)})
+
+SUBTOTAL_CONSISTENCY_CHECK_SQL = (
+    _parsed_cte(_SUB_CELLS)
+    + " SELECT record_id, rule AS subtotal, l AS stated, r AS parts_sum FROM ("
+    + " UNION ALL ".join(_rule_sql(t, t, " + ".join(parts), (t, *parts)) for t, parts in SUBTOTAL_RULES)
+    + ")"
+)
+
+ORIGIN_TOTAL_CONSISTENCY_CHECK_SQL = (
+    _parsed_cte(["p0010001", "p0020001", "p0020002", "p0020003"])
+    + ' SELECT record_id, rule AS "check", l AS "left", r AS "right" FROM ('
+    + _rule_sql("p2_total", "p0020001", "p0010001", ("p0020001", "p0010001"))
+    + " UNION ALL "
+    + _rule_sql("origin_split", "p0020001", "p0020002 + p0020003", ("p0020001", "p0020002", "p0020003"))
+    + ")"
+)

@@ -13,6 +13,7 @@ from tallyscope.operators.panel import period_sum, to_panel
 from tallyscope.sources.reports import input_fingerprint, write_table_once
 from tallyscope.sources.tables import read_table
 from tallyscope.sources.workspace import run_dir
+from tallyscope.functions import sql_text
 
 P = PERIODS
 POP = [f"pop_{p}" for p in P]
@@ -107,3 +108,63 @@ def origin_group_total(
     sums = cells_under(rows, headers, chosen).groupBy("period").agg(F.sum("value").alias("total"))
     periods = headers.select(F.col("period").cast("int").alias("period")).distinct()
     return periods.join(sums, "period", "left").select("period", as_double("total").alias("total"))
+
+
+# ------------------------------------------------------------- reference SQL
+
+_TOTAL_CELLS = f"""
+SELECT r.row_id, r.period, r.label, {sql_text.parse('r.cells[t.position]')} AS v
+FROM {sql_text.LABELLED} r
+JOIN (SELECT period, position FROM labelled_headers WHERE header = 'total') t ON t.period = r.period
+"""
+
+LABELLED_PERIOD_TOTALS_SQL = f"""
+SELECT CAST(sum(CASE WHEN period = 2000 THEN v END) AS DOUBLE) AS pop_2000,
+       CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS pop_2010,
+       CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS pop_2020
+FROM ({_TOTAL_CELLS})
+"""
+
+
+def _panel_sql(key: str, key_expr: str) -> str:
+    return f"""
+SELECT {key},
+       CAST(sum(CASE WHEN period = 2000 THEN v END) AS DOUBLE) AS pop_2000,
+       CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS pop_2010,
+       CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS pop_2020
+FROM (SELECT {key_expr} AS {key}, period, v FROM ({_TOTAL_CELLS}))
+GROUP BY {key}
+HAVING count(*) FILTER (WHERE period = 2000) > 0 AND count(*) FILTER (WHERE period = 2010) > 0
+   AND count(*) FILTER (WHERE period = 2020) > 0
+"""
+
+
+LABELLED_GROWTH_REPORT_SQL = f"""
+SELECT label, pop_2000, pop_2010, pop_2020,
+       {sql_text.growth('pop_2000', 'pop_2010')} AS growth_2000_2010,
+       {sql_text.growth('pop_2010', 'pop_2020')} AS growth_2010_2020,
+       {sql_text.growth('pop_2000', 'pop_2020')} AS growth_2000_2020,
+       {sql_text.projection('pop_2000', 'pop_2010')} AS projected_2020
+FROM ({_panel_sql('label', 'label')})
+"""
+
+_AREA_OF_LABEL = (
+    "regexp_replace(regexp_extract(label, '([^,]*)$', 1), "
+    "'^[\\s\\x{0B}\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\x{0B}\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$', '', 'g')"
+)
+
+LABELLED_AREA_GROWTH_SQL = f"""
+SELECT area, pop_2000, pop_2010, pop_2020, {sql_text.growth('pop_2000', 'pop_2020')} AS growth_2000_2020
+FROM ({_panel_sql('area', _AREA_OF_LABEL)})
+"""
+
+ORIGIN_GROUP_TOTAL_SQL = f"""
+SELECT p.period, CAST(s.total AS DOUBLE) AS total
+FROM (SELECT DISTINCT CAST(period AS INTEGER) AS period FROM labelled_headers) p
+LEFT JOIN (
+  SELECT r.period, sum({sql_text.parse('r.cells[h.position]')}) AS total
+  FROM {sql_text.LABELLED} r
+  JOIN (SELECT period, position FROM labelled_headers WHERE header LIKE '%Marrow%' AND header NOT LIKE '%Not%') h
+    ON h.period = r.period
+  GROUP BY r.period) s ON s.period = p.period
+"""

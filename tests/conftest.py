@@ -53,12 +53,22 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_views(sf001)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_views(odd_dir)
