@@ -43,15 +43,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame, key: str = "record_id", wide: int = 32) -> DataFrame:
     """Keep one row per ``key``; delivered copies are exact, so any row will do.
 
-    One shuffle on ``key``, evenly spread because a key holds at most a
-    handful of copies.  Narrow rows are collapsed with a hash aggregate.  Rows
-    wider than ``wide`` columns are numbered within their key instead and the
-    first kept: carrying every column through one aggregate buffer each is
-    far slower than a sort-based pass, and the filter on the row number lets
-    Spark drop most copies before the shuffle.
+    Copies agree in every column, so narrow rows are collapsed by grouping on
+    all of their columns: a hash aggregate with map-side combining, one
+    evenly spread shuffle (a key holds at most a handful of copies).  Rows
+    wider than ``wide`` columns are numbered within ``key`` instead and the
+    first kept, a sort-based pass that avoids hashing every column.
     """
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
     if len(df.columns) <= wide:
-        return df.dropDuplicates([key])
+        return df.distinct()
     nth = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return df.withColumn("_copy", nth).where(F.col("_copy") == 1).drop("_copy")
 
