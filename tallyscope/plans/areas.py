@@ -551,3 +551,32 @@ SELECT stusab, pop_2000, pop_2010, pop_2020,
        CAST(CASE WHEN g IS NOT NULL THEN rank() OVER (PARTITION BY g IS NULL ORDER BY g DESC) END AS INTEGER) AS growth_rank
 FROM (SELECT *, {sql_text.growth('pop_2000', 'pop_2020')} AS g FROM ({_AREAS}))
 """
+
+
+def area_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's share of the grand first-measure total per period, in percent.
+
+    The grand total covers every row of the period, area-less rows included,
+    so shares of named areas need not add up to 100.
+    """
+    rows = coded_values(
+        spark, data_dir, ["p0010001"], keep=["period", "stusab"], where=coded_in_periods(P), rename={"p0010001": "value"}
+    )
+    per_area = rows.where(F.col("stusab").isNotNull()).groupBy("period", "stusab").agg(F.sum("value").alias("_a"))
+    grand = rows.groupBy("period").agg(F.sum("value").alias("_g"))
+    return per_area.join(grand, "period", "left").select(
+        "period",
+        "stusab",
+        as_double("_a").alias("total"),
+        as_double("_g").alias("grand_total"),
+        share("_a", "_g").alias("share"),
+    )
+
+
+AREA_SHARE_OF_TOTAL_SQL = f"""
+WITH r AS (SELECT period, stusab, {sql_text.parse('p0010001')} AS v FROM {sql_text.CODED})
+SELECT a.period, a.stusab, CAST(a.t AS DOUBLE) AS total, CAST(g.t AS DOUBLE) AS grand_total,
+       {sql_text.share('a.t', 'g.t')} AS share
+FROM (SELECT period, stusab, sum(v) AS t FROM r WHERE stusab IS NOT NULL GROUP BY ALL) a
+LEFT JOIN (SELECT period, sum(v) AS t FROM r GROUP BY period) g ON g.period = a.period
+"""
