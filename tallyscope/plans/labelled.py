@@ -73,11 +73,17 @@ def labelled_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_labelled_growth_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write period totals, the growth ranking and the decliners; return the per-unit report."""
+    """Write period totals, the growth ranking and the decliners; return the per-unit report.
+
+    Units grow with the data, so rankings are numbered with the distributed
+    range sort rather than a single global window.
+    """
     report = labelled_unit_report(spark, data_dir).checkpoint()
     labelled_period_totals(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/totals")
-    ranking(report, "growth_2000_2020", "label").write.mode("errorifexists").parquet(f"{out_dir}/ranking")
-    decliners(report, "growth_2000_2020", "label").select(
+    ranking(report, "growth_2000_2020", "label", bounded=False).write.mode("errorifexists").parquet(
+        f"{out_dir}/ranking"
+    )
+    decliners(report, "growth_2000_2020", "label", bounded=False).select(
         "label", *POP, "growth_2000_2020", "growth_2000_2010", "growth_2010_2020", "position"
     ).write.mode("errorifexists").parquet(f"{out_dir}/decliners")
     return report

@@ -40,3 +40,15 @@ def test_no_python_evaluation_in_reports(spark, sf001):
 def test_zone_rules_join_on_keys(spark, sf001):
     plan = _plan(zones.zone_growth(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_distributed_positions_match_a_global_window(spark):
+    from tallyscope.operators.growth import fastest_first, with_position
+
+    rows = [(f"k{i:04d}", None if i % 17 == 0 else float((i * 37) % 101)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "key string, g double").repartition(7)
+    order = fastest_first("g", "key")
+    a = {r.key: r.position for r in with_position(df, order, bounded=True).collect()}
+    b = {r.key: r.position for r in with_position(df, order, bounded=False).collect()}
+    assert a == b
+    assert sorted(b.values()) == list(range(1, 1001))
