@@ -142,3 +142,8 @@ def linear_trend(a: str | Column, b: str | Column, c: str | Column) -> Column:
 
 def as_double(c: str | Column) -> Column:
     return col_of(c).cast("double")
+
+
+def decimal_text(c: str | Column) -> Column:
+    """A decimal total rendered as text with its scale, such as ``14604.0``."""
+    return col_of(c).cast("string")

@@ -39,3 +39,14 @@ def match_headers(headers: DataFrame, dictionary: DataFrame) -> DataFrame:
     return keyed.join(firsts, F.lower(keyed["key"]) == firsts["_k"], "left").select(
         "period", "position", "key", "first_position"
     )
+
+
+def relabel_columns(df: DataFrame, columns: list[str], labels: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Give the i-th of ``columns`` the i-th label, in one projection.
+
+    Fails up front when the two lists differ in length; ``keep`` columns are
+    passed through first, unchanged.
+    """
+    if len(columns) != len(labels):
+        raise ValueError(f"{len(labels)} labels for {len(columns)} columns")
+    return df.select(*(keep or []), *[F.col(c).alias(lab) for c, lab in zip(columns, labels)])

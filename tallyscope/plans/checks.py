@@ -37,7 +37,7 @@ SUBTOTAL_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 def measure_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records whose first measure is null or not plain ASCII digits, with its parsed value."""
     raw = read_table(spark, data_dir, "coded_records").where(
-        F.col("p0010001").isNull() | ~F.col("p0010001").rlike("^[0-9]+$")
+        F.col("p0010001").isNull() | ~F.col("p0010001").rlike(r"\A[0-9]+\z")
     )
     rows = distinct_records(raw.select("record_id", "period", "stusab", F.col("p0010001").alias("raw")))
     return rows.withColumn("parsed", as_double(parse_measure("raw")))

@@ -93,3 +93,23 @@ def coded_in_periods(periods: Iterable[int] = PERIODS) -> Column:
 
 def all_measures() -> list[str]:
     return list(MEASURES)
+
+
+SNAPSHOT_TABLES: tuple[str, ...] = (
+    "coded_records",
+    "count_corrections",
+    "labelled_rows",
+    "labelled_headers",
+    "label_dictionary",
+    "zone_definitions",
+    "areas",
+)
+
+
+def register_views(spark: SparkSession, data_dir: str, tables: Iterable[str] = SNAPSHOT_TABLES) -> list[str]:
+    """Name each table as a temporary view so ``spark.sql`` can query it; returns the view names."""
+    names = []
+    for name in tables:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names

@@ -88,3 +88,30 @@ def test_share_and_trend(spark):
     assert rows[0].s == 12.5 and rows[0].t == 40.0
     assert rows[1].s is None and rows[1].t == 5.3
     assert rows[2].s is None and rows[2].t is None
+
+
+def test_decimal_text_keeps_scale(spark):
+    from tallyscope.functions.measures import decimal_text
+
+    row = spark.createDataFrame([("14604",)], "s string").select(decimal_text(parse_measure("s")).alias("t")).first()
+    assert row.t == "14604.0"
+
+
+def test_relabel_and_top_k(spark):
+    from tallyscope.operators.growth import top_k
+    from tallyscope.operators.labels import relabel_columns
+
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("b", 3.0, None), ("c", 3.0, 1.0)], "k string, x double, y double")
+    out = relabel_columns(df, ["x", "y"], ["Total", "Total_2"], keep=["k"])
+    assert out.columns == ["k", "Total", "Total_2"]
+    with pytest.raises(ValueError):
+        relabel_columns(df, ["x", "y"], ["Total"])
+    assert [r.k for r in top_k(df, "x", "k", 2).collect()] == ["b", "c"]
+
+
+def test_register_views(spark, sf001):
+    from tallyscope.sources.tables import register_views
+
+    names = register_views(spark, sf001)
+    assert "coded_records" in names
+    assert spark.sql("SELECT count(*) AS n FROM zone_definitions").first().n > 0
