@@ -2,8 +2,8 @@
 
 Headers differ between periods (spelling, indentation, even the table), so a
 cell is only ever named through the header of its own period and position.
-The header table is a fixed, tiny dimension; joins against it are planned as
-broadcasts by Spark's size estimate.
+The header table is a small dimension (one row per period and position);
+joins against it broadcast it after a size check.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.measures import parse_measure
 from tallyscope.functions.text import strip_indent
+from tallyscope.operators.joins import broadcast_if_small
 from tallyscope.sources.tables import distinct_records
 
 
@@ -32,7 +33,7 @@ def long_cells(rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
     cells = cells.withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
     hdr = headers.select("period", F.col("position").cast("int").alias("position"), strip_indent("header").alias("header"))
-    return cells.join(hdr, ["period", "position"], "inner").select(
+    return cells.join(broadcast_if_small(hdr), ["period", "position"], "inner").select(
         "row_id", "period", "label", "position", "header", parse_measure("text").alias("value")
     )
 
@@ -44,7 +45,9 @@ def cells_under(rows: DataFrame, headers: DataFrame, chosen) -> DataFrame:
     into every cell.
     """
     picked = headers.where(chosen).select("period", F.col("position").cast("int").alias("position"))
-    joined = distinct_rows(rows).join(picked, "period", "inner")
+    # Only a handful of periods exist, so a shuffle join on period would pile
+    # every row into a few tasks: the (header-sized) side is broadcast instead.
+    joined = distinct_rows(rows).join(broadcast_if_small(picked), "period", "inner")
     return joined.select(
         "row_id", "period", "label", "position", parse_measure(F.element_at("cells", F.col("position"))).alias("value")
     )

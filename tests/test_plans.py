@@ -18,10 +18,15 @@ def test_area_ranking_reads_four_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(stusab)" in plan
 
 
-def test_unit_growth_shuffles_once(spark, sf001):
+def test_unit_growth_combines_before_each_shuffle(spark, sf001):
+    """Copy removal and unit sums both aggregate inside tasks first, so hot keys never skew a task."""
     plan = _plan(units.unit_growth(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "Exchange hashpartitioning(stusab" in plan
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1]
+    assert "partial_sum" in plan
 
 
 def test_no_python_evaluation_in_reports(spark, sf001):
