@@ -1,0 +1 @@
+"""Column expressions: measure parsing, exact rounding arithmetic, text clean-up, SQL text."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: panels, growth, zones, units, corrections, labels, raking, joins."""

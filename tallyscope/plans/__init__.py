@@ -1,0 +1 @@
+"""The queries; each takes a Spark session and a data folder and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV exchange, reports, the shared workspace."""
