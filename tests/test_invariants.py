@@ -128,3 +128,11 @@ def test_exact_rounding_property(spark, pairs):
         assert r.g == _round1((b - a) / a * 100), (a, b)
         assert r.p == _round1(b * b / a), (a, b)
         assert r.s == _round1(100 * b / a), (a, b)
+
+
+def test_command_line_resolves_queries():
+    from tallyscope.__main__ import resolve
+    from tallyscope.streaming import jobs
+
+    assert resolve("areas.growth_ranking") is areas.growth_ranking
+    assert resolve("streaming.jobs.stream_load_monitor") is jobs.stream_load_monitor
