@@ -1,4 +1,4 @@
-"""SQL text for reference queries that state, in plain SQL, what a job returns.
+"""SQL text for plain-SQL statements of what a job returns (DuckDB dialect).
 
 The fragments mirror ``measures.py`` in portable SQL (DuckDB dialect): parse
 measure text, and round quotients half away from zero with integer division

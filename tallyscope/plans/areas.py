@@ -394,7 +394,7 @@ def division_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return _geography_growth(spark, data_dir, "division")
 
 
-# ------------------------------------------------------------- reference SQL
+# --------------------------------------------------------- plain-SQL statements
 # Plain-SQL statements of what the area reports return, over the raw tables.
 
 _AREAS = sql_text.area_panel_sql()

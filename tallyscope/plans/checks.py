@@ -138,7 +138,7 @@ def geography_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# --------------------------------------------------------- plain-SQL statements
 
 MEASURE_PARSE_AUDIT_SQL = f"""
 SELECT record_id, period, stusab, p0010001 AS raw, CAST({sql_text.parse('p0010001')} AS DOUBLE) AS parsed

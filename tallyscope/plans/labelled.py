@@ -116,7 +116,7 @@ def origin_group_total(
     return periods.join(sums, "period", "left").select("period", as_double("total").alias("total"))
 
 
-# ------------------------------------------------------------- reference SQL
+# --------------------------------------------------------- plain-SQL statements
 
 _TOTAL_CELLS = f"""
 SELECT r.row_id, r.period, r.label, {sql_text.parse('r.cells[t.position]')} AS v
