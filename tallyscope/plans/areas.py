@@ -580,3 +580,37 @@ SELECT a.period, a.stusab, CAST(a.t AS DOUBLE) AS total, CAST(g.t AS DOUBLE) AS
 FROM (SELECT period, stusab, sum(v) AS t FROM r WHERE stusab IS NOT NULL GROUP BY ALL) a
 LEFT JOIN (SELECT period, sum(v) AS t FROM r GROUP BY period) g ON g.period = a.period
 """
+
+_CATEGORY_LONG = f"""
+SELECT period, stusab, measure, v FROM (
+  SELECT period, stusab, {", ".join(f"{sql_text.parse(m)} AS {m}" for m in SINGLE_CATEGORIES)}
+  FROM {sql_text.CODED} WHERE stusab IS NOT NULL AND period IN (2000, 2010, 2020))
+UNPIVOT INCLUDE NULLS (v FOR measure IN ({", ".join(SINGLE_CATEGORIES)}))
+"""
+
+CATEGORY_GROWTH_BY_AREA_SQL = f"""
+SELECT stusab, measure, pop_2000, pop_2010, pop_2020, {sql_text.growth('pop_2000', 'pop_2020')} AS growth
+FROM (
+  SELECT stusab, measure,
+         CAST(sum(CASE WHEN period = 2000 THEN v END) AS DOUBLE) AS pop_2000,
+         CAST(sum(CASE WHEN period = 2010 THEN v END) AS DOUBLE) AS pop_2010,
+         CAST(sum(CASE WHEN period = 2020 THEN v END) AS DOUBLE) AS pop_2020
+  FROM ({_CATEGORY_LONG})
+  GROUP BY stusab, measure
+  HAVING count(*) FILTER (WHERE period = 2000) > 0 AND count(*) FILTER (WHERE period = 2010) > 0
+     AND count(*) FILTER (WHERE period = 2020) > 0)
+"""
+
+CATEGORY_SHARE_CHANGE_SQL = f"""
+WITH t AS (
+  SELECT stusab, {", ".join(f"sum(CASE WHEN period = {p} THEN {sql_text.parse('p0010001')} END) AS t{p}" for p in PERIODS)}
+  FROM {sql_text.CODED} WHERE stusab IS NOT NULL AND period IN (2000, 2010, 2020) GROUP BY stusab),
+c AS (
+  SELECT stusab, measure, {", ".join(f"sum(CASE WHEN period = {p} THEN v END) AS c{p}" for p in PERIODS)}
+  FROM ({_CATEGORY_LONG}) GROUP BY stusab, measure),
+s AS (
+  SELECT c.stusab, c.measure, {", ".join(f"{sql_text.share(f'c.c{p}', f't.t{p}')} AS share_{p}" for p in PERIODS)}
+  FROM c JOIN t ON t.stusab = c.stusab)
+SELECT stusab, measure, share_2000, share_2010, share_2020, round(share_2020 - share_2010, 1) AS change_2010_2020
+FROM s
+"""
