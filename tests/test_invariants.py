@@ -91,6 +91,12 @@ def test_zone_and_slice_reports_agree(spark, sf001):
         assert report["Southeast"][p] == southeast[p]
 
 
+def test_single_zone_report_is_a_row_of_the_stack(spark, sf001):
+    stacked = {r.zone: tuple(r) for r in zones.stacked_zone_report(spark, sf001).collect()}
+    single = zones.zone_report(spark, sf001, "West").collect()
+    assert [tuple(r) for r in single] == [stacked["West"]]
+
+
 def test_missing_slices_give_one_row_of_nulls(spark, sf001):
     row = areas.region_totals(spark, sf001, region="Atlantis").collect()
     assert len(row) == 1 and row[0].pop_2000 is None and row[0].zone == "Atlantis"
