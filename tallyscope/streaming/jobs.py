@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from tallyscope.functions.measures import as_double, parse_measure
 from tallyscope.streaming.sources import table_stream
-from tallyscope.streaming.versioned import read_current, upsert_version
+from tallyscope.streaming.versioned import append_batch, read_current, read_latest_rows, upsert_version
 from tallyscope.sources.workspace import run_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -225,7 +225,9 @@ def run_stream_corrections(
     The winner per cell (latest ``issued_at``, ties to the larger
     ``correction_id``) is a ``max_by`` held in streaming state, so an older
     correction arriving later never replaces a newer one, and repeated
-    deliveries change nothing.
+    deliveries change nothing.  The table grows with the data, so each batch
+    appends only the cells it changed and readers take every cell's newest
+    batch (merge on read) instead of rewriting the table per batch.
     """
     _use_rocksdb_if_unset(spark)
     src = table_stream(spark, data_dir, "count_corrections", max_files_per_trigger)
@@ -242,9 +244,8 @@ def run_stream_corrections(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(
             *keys, as_double("w.parsed").alias("value"), F.col("w.correction_id").alias("correction_id")
-        ).persist()
-        upsert_version(spark, table, batch_id, updates, keys)
-        updates.unpersist()
+        )
+        append_batch(spark, table, batch_id, updates)
 
     q = (
         winners.writeStream.outputMode("update")
@@ -254,7 +255,8 @@ def run_stream_corrections(
         .start()
     )
     _await(q)
-    return read_current(spark, table, CURRENT_VALUES_SCHEMA)
+    current = read_latest_rows(spark, table, keys, CURRENT_VALUES_SCHEMA)
+    return current.select(*CURRENT_VALUES_SCHEMA.fieldNames())
 
 
 def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""A table kept current by streaming micro-batches, one immutable version per batch.
-
-Each batch writes a complete new version into its own folder
-``v=<batch>.<attempt>``; a version counts once its ``_SUCCESS`` marker exists.
-A batch replayed after a restart finds its version already complete and
-writes nothing, so replays never duplicate rows, and nothing is deleted.
-Readers take the newest complete version.
+"""Tables kept current by streaming micro-batches, written once per batch.
+
+Each batch writes into its own folder ``v=<batch>.<attempt>``; a folder counts
+once its ``_SUCCESS`` marker exists.  A batch replayed after a restart finds
+its folder already complete and writes nothing, so replays never duplicate
+rows, and nothing is deleted.  Small tables are rewritten whole per batch
+(copy on write: readers take the newest folder); tables that grow with the
+data store only each batch's changed rows (merge on read: readers take every
+key's newest batch).
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,3 +72,30 @@ def read_current(spark: SparkSession, base: str, schema) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def append_batch(spark: SparkSession, base: str, batch_id: int, updates: DataFrame) -> bool:
+    """Store one batch's changed rows as their own complete-once folder (merge on read).
+
+    Writing costs only the batch, however large the table grows; a replayed
+    batch finds its folder complete and writes nothing.
+    """
+    return write_version(spark, base, batch_id, updates.withColumn("_batch", F.lit(batch_id).cast("long")))
+
+
+def read_latest_rows(spark: SparkSession, base: str, keys: Sequence[str], schema) -> DataFrame:
+    """Current rows of an append-per-batch table: per key, the row of the newest batch.
+
+    One grouped ``max_by`` over all complete batch folders, combined map-side,
+    so no key lands whole in one task.  Rewriting the result as a single
+    version (``write_version``) compacts the history when it grows long.
+    """
+    newest: dict[int, str] = {}
+    for batch, path in _complete_versions(spark, base):
+        newest.setdefault(batch, path)
+    if not newest:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(*newest.values())
+    values = [c for c in rows.columns if c not in (*keys, "_batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
