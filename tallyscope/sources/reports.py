@@ -59,6 +59,11 @@ def input_fingerprint(df: DataFrame) -> str:
     return hashlib.sha256(json.dumps(files).encode("utf-8")).hexdigest()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def write_table_once(
     spark: SparkSession, df: DataFrame, path: str, fingerprint: str, partition_by: list[str] | None = None
 ) -> bool:
@@ -67,13 +72,22 @@ def write_table_once(
     A marker file beside the data records the input fingerprint.  Rerunning on
     the same input leaves the table untouched and returns False; a different
     input at an occupied path is an error, since nothing is ever overwritten.
+    If an earlier run died after Spark committed the table (``_SUCCESS``
+    present) but before the marker was written, only the marker is added; an
+    uncommitted folder is reported, never deleted.
     """
-    marker = f"{path.rstrip('/')}/_INPUT_FINGERPRINT"
+    root = path.rstrip("/")
+    marker = f"{root}/_INPUT_FINGERPRINT"
     seen = _read_text(spark, marker)
     if seen is not None:
         if seen.strip() != fingerprint:
             raise ValueError(f"{path} holds a table built from other input; choose a new folder")
         return False
+    if _exists(spark, f"{root}/_SUCCESS"):
+        _write_text(spark, marker, fingerprint)
+        return False
+    if _exists(spark, root):
+        raise ValueError(f"{path} holds an unfinished write; choose a new folder")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -174,3 +174,16 @@ def test_labelled_ingest_names_cells_by_their_own_period(spark, odd_dir):
     got = cells.select("period", "position", "header").distinct().collect()
     assert all((r.period, r.position) in headers for r in got)
     assert not any(r.header.startswith((" ", "\u00a0", "\ufeff")) for r in got)
+
+
+def test_table_written_once_survives_a_lost_marker(spark, odd_dir):
+    from tallyscope.sources.reports import write_table_once
+
+    out = _fresh()
+    df = spark.read.parquet(f"{odd_dir}/areas.parquet")
+    assert write_table_once(spark, df, out, "fp-1") is True
+    os.remove(f"{out}/_INPUT_FINGERPRINT")  # simulate a run that died before writing the marker
+    assert write_table_once(spark, df, out, "fp-1") is False
+    assert open(f"{out}/_INPUT_FINGERPRINT").read().strip() == "fp-1"
+    with pytest.raises(ValueError):
+        write_table_once(spark, df, out, "fp-2")
