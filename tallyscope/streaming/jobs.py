@@ -6,6 +6,10 @@ may arrive in different micro-batches; they are dropped with keyed streaming
 state.  No watermark is used: rows can load years late and must still count,
 so state is kept for every key (use the RocksDB state store at scale).
 
+State partitions are sized for the state (by default the cluster's
+parallelism) when a query first starts, rather than taken from the batch
+shuffle setting; the count is then kept in the checkpoint.
+
 Each ``run_*`` function processes everything available (``availableNow``),
 waits for it, and returns the resulting table; call it again with the same
 folders to pick up new files.
@@ -13,6 +17,8 @@ folders to pick up new files.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -40,6 +46,23 @@ def _use_rocksdb_if_unset(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions, then restore the session setting.
+
+    The count is fixed at a query's first start and kept in its checkpoint,
+    so it is sized for the state (default: the cluster's parallelism), not
+    taken from the batch shuffle default.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -49,7 +72,11 @@ def _await(query) -> None:
 # ------------------------------------------------------------ typed ingest
 
 def run_stream_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream coded records into a typed table (appended, partitioned by period).
 
@@ -70,19 +97,20 @@ def run_stream_ingest(
         .dropDuplicates(["record_id"])
         .select("record_id", "period", "logrecno", "loaded_at", "p0010001", F.lit("null stusab").alias("reason"))
     )
-    q1 = (
-        typed.writeStream.format("parquet")
-        .partitionBy("period")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/typed")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/typed")
-    )
-    q2 = (
-        quarantine.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/quarantine")
-    )
+    with _state_partitions(spark, state_partitions):
+        q1 = (
+            typed.writeStream.format("parquet")
+            .partitionBy("period")
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/typed")
+            .trigger(availableNow=True)
+            .start(f"{out_dir}/typed")
+        )
+        q2 = (
+            quarantine.writeStream.format("parquet")
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
+            .trigger(availableNow=True)
+            .start(f"{out_dir}/quarantine")
+        )
     _await(q1)
     _await(q2)
     stored = spark.read.parquet(f"{out_dir}/typed")
@@ -109,7 +137,11 @@ AREA_TOTALS_SCHEMA = StructType(
 
 
 def run_stream_area_totals(
-    spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running record counts and first-measure totals per period and area.
 
@@ -131,13 +163,14 @@ def run_stream_area_totals(
         upsert_version(spark, table, batch_id, updates, ["period", "stusab"])
         updates.unpersist()
 
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/area_totals")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(spark, state_partitions):
+        q = (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/area_totals")
+            .trigger(availableNow=True)
+            .start()
+        )
     _await(q)
     return read_current(spark, table, AREA_TOTALS_SCHEMA)
 
@@ -164,6 +197,7 @@ def run_stream_load_monitor(
     data_dir: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
     cutoff_month: int = 9,
     cutoff_day: int = 1,
 ) -> DataFrame:
@@ -187,13 +221,14 @@ def run_stream_load_monitor(
         upsert_version(spark, table, batch_id, updates, ["period", "load_month"])
         updates.unpersist()
 
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/load_monitor")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(spark, state_partitions):
+        q = (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/load_monitor")
+            .trigger(availableNow=True)
+            .start()
+        )
     _await(q)
     return read_current(spark, table, LOAD_MONITOR_SCHEMA)
 
@@ -218,7 +253,11 @@ CURRENT_VALUES_SCHEMA = StructType(
 
 
 def run_stream_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the current winning value of every corrected cell in an upserted table.
 
@@ -247,13 +286,14 @@ def run_stream_corrections(
         )
         append_batch(spark, table, batch_id, updates)
 
-    q = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/corrections")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(spark, state_partitions):
+        q = (
+            winners.writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/corrections")
+            .trigger(availableNow=True)
+            .start()
+        )
     _await(q)
     current = read_latest_rows(spark, table, keys, CURRENT_VALUES_SCHEMA)
     return current.select(*CURRENT_VALUES_SCHEMA.fieldNames())
