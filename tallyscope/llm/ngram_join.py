@@ -35,6 +35,10 @@ IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 #: Shingles in one block of a family; a search task holds two blocks.
 BLOCK_SHINGLES = 1_000_000
+#: Sets in one block, so that a family of many short texts is dealt out too.
+BLOCK_SETS = 2000
+#: Rows of 64 bits in the bitmap that thins out texts before a join (4 MB in all).
+BITMAP_ROWS = 1 << 18
 
 
 def shingle_sets(texts: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -100,7 +104,7 @@ def _least_overlap(size: Column, percent: int) -> Column:
 
 def _surplus(size: Column) -> Column:
     """How many of the first entries linked sets must share; more entries are read for more of them."""
-    return F.floor(size / 20) + 1
+    return F.floor(size / 10) + 1
 
 
 def _meeting_points(sets: DataFrame, percent: int, job: str) -> DataFrame:
@@ -127,21 +131,15 @@ def _meeting_points(sets: DataFrame, percent: int, job: str) -> DataFrame:
     return rarest.join(hubs, "shingle").where("set_id <> hub").selectExpr("set_id AS a", "hub AS b").distinct()
 
 
-def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, known: list[int]) -> Iterator[tuple[int, int]]:
+def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, group: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links between sets of shingles found through an inverted index over ``indexed``.
 
-    Yields positions (in ``queries``, in ``indexed``).  ``known`` names a group
+    Yields positions (in ``queries``, in ``indexed``).  ``group`` numbers a group
     for each set of queries and then of indexed sets; pairs of one group are
-    passed over, and each pair found joins two groups, so that the links found
-    connect all that similarity connects.
+    passed over, and each link found makes its groups one, so that the links
+    found connect all that similarity connects.
     """
-
-    def group(at: int) -> int:
-        while known[at] != at:
-            known[at] = known[known[at]]
-            at = known[at]
-        return at
-
+    inside = group[len(queries) :]
     sizes = np.array([len(s) for s in indexed])
     tokens, owners = np.concatenate(indexed), np.repeat(np.arange(len(indexed)), sizes)
     order = np.lexsort((owners, tokens))
@@ -157,15 +155,18 @@ def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, k
         lists = lists[np.argsort(lengths[lists], kind="stable")]
         n_long = min(least - 1, int(least / (0.001 * log2(lengths[lists[-1]] + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        merged = heapq.merge(*[owners[s : s + n].tolist() for s, n in zip(starts[short], lengths[short], strict=True)])
-        for candidate, run in groupby(merged):
-            seen = sum(1 for _ in run)
-            if seen < least - n_long or group(at) == group(len(queries) + candidate):
-                continue
-            probes = long * len(indexed) + candidate
-            overlap = seen + int((cells[np.minimum(np.searchsorted(cells, probes), len(cells) - 1)] == probes).sum())
-            if 100 * overlap >= percent * (len(query) + int(sizes[candidate]) - overlap):
-                known[group(at)] = group(len(queries) + candidate)
+        possible = (inside != group[at]) & (100 * sizes >= percent * len(query)) & (percent * sizes <= 100 * len(query))
+        held = [owners[s : s + n] for s, n in zip(starts[short].tolist(), lengths[short].tolist(), strict=True)]
+        merged = groupby(heapq.merge(*[postings[possible[postings]].tolist() for postings in held]))
+        seen = [(candidate, n) for candidate, n in ((c, sum(1 for _ in run)) for c, run in merged) if n >= least - n_long]
+        if not seen:
+            continue
+        candidates, overlaps = np.array(seen).T
+        probes = candidates[:, None] + long * len(indexed)
+        overlaps = overlaps + (cells[np.minimum(np.searchsorted(cells, probes), len(cells) - 1)] == probes).sum(axis=1)
+        for candidate in candidates[100 * overlaps >= percent * (len(query) + sizes[candidates] - overlaps)].tolist():
+            if inside[candidate] != group[at]:
+                group[group == inside[candidate]] = group[at]
                 yield at, candidate
 
 
@@ -181,14 +182,28 @@ def _search_block(percent: int):
         _, rest = np.unique(ids, return_index=True)
         left, right = (rest[rows.column(side).to_numpy()[rest]].tolist() for side in ("on_left", "on_right"))
         place = {at: k for k, at in enumerate(left)}
-        known = [*range(len(left)), *(place.get(at, len(left) + k) for k, at in enumerate(right))]
+        group = np.array([*range(len(left)), *(place.get(at, len(left) + k) for k, at in enumerate(right))])
         sets = [[values[bounds[at] : bounds[at + 1]] for at in side] for side in (left, right)]
-        found = list(search(*sets, percent, known)) if left and right else []
+        found = list(search(*sets, percent, group)) if left and right else []
         return pa.table({"a": pa.array([ids[left[i]] for i, _ in found], pa.int64()), "b": pa.array([ids[right[j]] for _, j in found], pa.int64())})
 
     return run
 
 
+def _texts_of(keyed: DataFrame, members: DataFrame) -> DataFrame:
+    """The members, with the texts that belong to their ``row_key``.
+
+    A bitmap of fixed size, broadcast, first drops nearly all other texts where
+    they are read, so that few are shuffled for the join itself.  Members grow with
+    the corpus, so that join is a sort-merge join at every size.
+    """
+    row = F.pmod("row_key", F.lit(BITMAP_ROWS)).alias("row")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(row_key div {BITMAP_ROWS}, 64) AS int))")
+    bitmap = members.select(row, bit.alias("bit")).groupBy("row").agg(F.bit_or("bit").alias("bits"))
+    likely = keyed.withColumn("row", row).join(F.broadcast(bitmap), "row").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.select("row_key", "text").join(members.hint("merge"), "row_key")
+
+
 def _classified(documents: DataFrame, words: int, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Every row of documents with its set (``doc_id``, ``row_key``, ``set_id``, ``n_shingles``), and the ``root`` of each set's class."""
     size = F.col("n_shingles")
@@ -202,18 +217,13 @@ def _classified(documents: DataFrame, words: int, percent: int, block_shingles:
         .join(families.withColumnsRenamed({"node": "set_id", "root": "family"}), "set_id")
     )
     members = saved(members, "ngram-members")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    placed = (
-        members.join(blocks, "family")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-        .select("row_key", "family", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("row_key", "family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block")
-        .selectExpr("row_key", "family", "left", "right", "block = left AS on_left", "block = right AS on_right")
-    )
-    texts = keyed.drop("doc_id").join(members.select("row_key"), "row_key")
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    placed = members.join(blocks, "family").selectExpr("row_key", "family", "blocks", "cast(pmod(xxhash64(set_id), blocks) AS int) AS block")
     links = (
-        _with_sets(texts, "row_key bigint", words, None).join(placed, "row_key")
-        .select("family", "left", "right", "on_left", "on_right", "set_id", "shingles")
+        _with_sets(_texts_of(keyed, placed), "row_key bigint, family bigint, blocks int, block int", words, None)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "set_id", "shingles")
+        .selectExpr("family", "left", "right", "block = left AS on_left", "block = right AS on_right", "set_id", "shingles")
         .groupBy("family", "left", "right")
         .applyInArrow(_search_block(percent), "a bigint, b bigint")
     )

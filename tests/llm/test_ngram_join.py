@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from tallyscope.llm.ngram_join import one_of_each_class, search, shingle_sets, similarity_classes
 
 
@@ -71,14 +73,13 @@ def test_search_finds_every_link():
 
     texts = [t for _, t in invented_rows()]
     sets = [s for s in shingle_sets(pa.record_batch({"text": pa.array(texts, pa.string())}), 3) if len(s)]
-    apart = list(range(2 * len(sets)))
-    linked = list(search(sets, sets, 90, apart))
-    root = lambda x: x if apart[x] == x else root(apart[x])
+    group = np.arange(2 * len(sets))
+    linked = list(search(sets, sets, 90, group))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
             overlap = len(set(a.tolist()) & set(b.tolist()))
             if 100 * overlap >= 90 * (len(a) + len(b) - overlap):
-                assert root(i) == root(len(sets) + j)
+                assert group[i] == group[len(sets) + j]
     assert linked
 
 
