@@ -27,10 +27,6 @@ _PAD = " \t\n\r\f\v\u00a0"
 _READ_TYPE = DecimalType(38, 10)
 _WHOLE = DecimalType(38, 0)
 
-# Largest quotient handed to integer division; beyond it the value is rounded
-# in double precision instead (only absurd ratios get there).
-_EXACT_LIMIT = 10**17
-
 
 def _p1(i: int) -> str:
     return f"p001{i:04d}"
@@ -83,14 +79,13 @@ def _tenths(x: Column) -> Column:
 def rounded_quotient(num: Column, den: Column) -> Column:
     """``num / den`` for whole-number decimals, rounded half away from zero.
 
-    Returns a ``bigint``; null when ``den`` is zero or either side is null.
+    Returns a whole ``decimal(38,0)``, exact at every size; null when ``den`` is
+    zero or either side is null.
     """
-    abs_den = F.abs(den)
-    exact = F.call_function("div", F.abs(num) * 2 + abs_den, F.nullif(abs_den * 2, F.lit(0)))
-    signed = exact * _sign(num) * _sign(den)
-    fallback = F.round(num.cast("double") / den.cast("double")).cast("bigint")
-    small = F.abs(num) < abs_den * F.lit(_EXACT_LIMIT)
-    return F.when(den != 0, F.when(small, signed).otherwise(fallback))
+    twice = F.nullif((F.abs(den) * 2).cast(_WHOLE), F.lit(0))
+    upper = (F.abs(num) * 2 + F.abs(den)).cast(_WHOLE)
+    whole = ((upper - upper % twice).cast(_WHOLE) / twice).cast(_WHOLE)
+    return whole * _sign(num) * _sign(den)
 
 
 def _tenths_to_double(q: Column) -> Column:

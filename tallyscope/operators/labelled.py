@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.measures import parse_measure
 from tallyscope.functions.text import strip_indent
-from tallyscope.operators.joins import broadcast_if_small
 from tallyscope.sources.tables import distinct_records
 
 
@@ -33,7 +32,7 @@ def long_cells(rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
     cells = cells.withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
     hdr = headers.select("period", F.col("position").cast("int").alias("position"), strip_indent("header").alias("header"))
-    return cells.join(broadcast_if_small(hdr), ["period", "position"], "inner").select(
+    return cells.join(hdr, ["period", "position"], "inner").select(
         "row_id", "period", "label", "position", "header", parse_measure("text").alias("value")
     )
 
@@ -45,12 +44,12 @@ def cells_under(rows: DataFrame, headers: DataFrame, chosen) -> DataFrame:
     into every cell.
     """
     picked = headers.where(chosen).select("period", F.col("position").cast("int").alias("position"))
-    # Only a handful of periods exist, so a shuffle join on period would pile
-    # every row into a few tasks: the (header-sized) side is broadcast instead.
-    joined = distinct_rows(rows).join(broadcast_if_small(picked), "period", "inner")
-    return joined.select(
+    joined = rows.select("row_id", "period", "label", "cells").join(picked, "period", "inner")
+    cells = joined.select(
         "row_id", "period", "label", "position", parse_measure(F.element_at("cells", F.col("position"))).alias("value")
     )
+    # Copies are dropped last, so that only the chosen cells are shuffled.
+    return cells.distinct()
 
 
 def total_cells(rows: DataFrame, headers: DataFrame) -> DataFrame:

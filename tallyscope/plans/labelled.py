@@ -39,9 +39,9 @@ def labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_labelled(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the long cells as a table partitioned by period and return it."""
-    rows, _ = _tables(spark, data_dir)
+    rows, headers = _tables(spark, data_dir)
     write_table_once(
-        spark, labelled_cells(spark, data_dir), f"{out_dir}/cells", input_fingerprint(rows), partition_by=["period"]
+        spark, labelled_cells(spark, data_dir), f"{out_dir}/cells", input_fingerprint(rows, headers), partition_by=["period"]
     )
     stored = spark.read.parquet(f"{out_dir}/cells")
     return stored.select("row_id", F.col("period").cast("int").alias("period"), "label", "position", "header", "value")

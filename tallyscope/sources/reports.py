@@ -7,9 +7,9 @@ Writers never delete: they write into folders a job run has just named (see
 from __future__ import annotations
 
 import hashlib
-import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_csv_report(df: DataFrame, path: str) -> str:
@@ -53,10 +53,19 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads, used to recognise a rerun on the same input."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha256(json.dumps(files).encode("utf-8")).hexdigest()
+def input_fingerprint(*tables: DataFrame) -> str:
+    """A digest of the files that tables are read from, used to recognise a rerun on the same input.
+
+    It covers each file's path, length and modification time, so new content
+    under an old name counts as other input.  The files are summed up by Spark;
+    their list never reaches the driver.
+    """
+    about = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    found = [
+        tuple(table.select(about.alias("file")).distinct().agg(F.count("*"), F.sum(F.col("file").cast("decimal(20,0)"))).first())
+        for table in tables
+    ]
+    return hashlib.sha256(repr(found).encode()).hexdigest()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -36,8 +36,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder, as stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of the data folder, as stored.
+
+    Spark moves the columns that partition a table to its end; coded records
+    get their own order back, since measures are also chosen by position.
+    """
+    table = spark.read.parquet(table_path(data_dir, name))
+    if name != "coded_records":
+        return table
+    ends = [c for c in CODED_TRAILERS if c in table.columns]
+    first = [c for c in CODED_IDENTIFIERS if c in table.columns]
+    return table.select(*first, *[c for c in table.columns if c not in (*first, *ends)], *ends)
 
 
 def distinct_records(df: DataFrame, key: str = "record_id", wide: int = 32) -> DataFrame:
