@@ -44,8 +44,8 @@ def run_labelled_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str)
     """Write each period's labelled rows as headed CSV under its raw headers, then read all back.
 
     Each period folder is read on its own; its columns are renamed to bare
-    header keys (no byte-order mark, white space, ``:`` or ``;``) and the
-    periods are stacked by those names.  The header table holds one row per
+    header keys (no byte-order mark, white space, ``:`` or ``;``), prefixed with
+    the table of counts they belong to, and the periods are stacked by those names.  The header table holds one row per
     period and position, so its per-period header lists are small enough to
     bring to the driver as column names.
     """

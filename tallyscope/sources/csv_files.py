@@ -57,6 +57,12 @@ def read_periods(spark: SparkSession, path: str, periods: Sequence[int]) -> Data
     return stack_by_name([read_period_text(spark, period_folder(path, p)) for p in periods])
 
 
+def header_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """The label dictionary held in the first line of a CSV file: ``position`` and ``label``."""
+    header = spark.read.option("header", "false").csv(path).limit(1)
+    return header.select(F.posexplode(F.array(*header.columns)).alias("position", "label"))
+
+
 def write_labelled_period(rows: DataFrame, header_names: Mapping[int, str], path: str) -> None:
     """Write one period's labelled rows as headed CSV with its raw headers.
 
@@ -70,19 +76,28 @@ def write_labelled_period(rows: DataFrame, header_names: Mapping[int, str], path
     rows.select(*cols).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
-def mapped_names(names: Sequence[str]) -> list[str]:
-    """Bare header keys for column names; a key repeated within one file gets ``_2``, ``_3``."""
+#: A labelled file holds one of two tables of counts; the number of its count columns tells which.
+LABELLED_TABLES = {71: "p1", 73: "p2"}
+
+
+def mapped_names(names: Sequence[str], table: str) -> list[str]:
+    """Bare header keys for the columns of a labelled file.
+
+    Only the label and the total mean the same in both tables of counts, so all
+    other keys start with the table's name.  A key repeated within one file
+    gets ``_2``, ``_3``.
+    """
     out, seen = [], {}
-    for n in names:
-        k = "".join(ch for ch in n if not (ch.isspace() or ch in ":;\ufeff"))
-        seen[k.lower()] = seen.get(k.lower(), 0) + 1
-        out.append(k if seen[k.lower()] == 1 else f"{k}_{seen[k.lower()]}")
+    for position, name in enumerate(names):
+        key = "".join(ch for ch in name if not (ch.isspace() or ch in ":;\ufeff"))
+        key = key if position < 2 else f"{table}_{key}"
+        seen[key.lower()] = seen.get(key.lower(), 0) + 1
+        out.append(key if seen[key.lower()] == 1 else f"{key}_{seen[key.lower()]}")
     return out
 
 
 def read_labelled_period(spark: SparkSession, folder: str, period: int) -> DataFrame:
     """Read one labelled period folder and rename its columns to bare header keys."""
     df = read_period_text(spark, folder)
-    renamed = df.toDF(*mapped_names(df.columns))
+    renamed = df.toDF(*mapped_names(df.columns, LABELLED_TABLES[len(df.columns) - 1]))
     return renamed.withColumn("period", F.lit(period))
-

@@ -68,7 +68,7 @@ def input_fingerprint(*tables: DataFrame) -> str:
     return hashlib.sha256(repr(found).encode()).hexdigest()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -92,10 +92,10 @@ def write_table_once(
         if seen.strip() != fingerprint:
             raise ValueError(f"{path} holds a table built from other input; choose a new folder")
         return False
-    if _exists(spark, f"{root}/_SUCCESS"):
+    if path_exists(spark, f"{root}/_SUCCESS"):
         _write_text(spark, marker, fingerprint)
         return False
-    if _exists(spark, root):
+    if path_exists(spark, root):
         raise ValueError(f"{path} holds an unfinished write; choose a new folder")
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.functions.measures import PERIODS, parse_measure
+from tallyscope.sources.csv_files import header_dictionary, read_periods
+from tallyscope.sources.reports import path_exists
 
 # Identifier columns of the coded records, in table order.
 CODED_IDENTIFIERS: tuple[str, ...] = (
@@ -29,6 +31,8 @@ CODED_IDENTIFIERS: tuple[str, ...] = (
 )
 # Bookkeeping columns that follow the measures.
 CODED_TRAILERS: tuple[str, ...] = ("source_file", "loaded_at")
+# The columns of coded records that are not text.
+CODED_TYPES = {"record_id": "bigint", "period": "int", "loaded_at": "timestamp_ntz"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,32 +42,37 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder, as stored.
 
+    Coded records may also be kept as ``coded_records.csv``, one headed CSV
+    folder per period, and the label dictionary as the header of a CSV file
+    without rows, ``label_dictionary.csv``; a CSV form wins over Parquet.
     Spark moves the columns that partition a table to its end; coded records
     get their own order back, since measures are also chosen by position.
     """
-    table = spark.read.parquet(table_path(data_dir, name))
+    as_csv = f"{data_dir.rstrip('/')}/{name}.csv"
+    if name == "label_dictionary" and path_exists(spark, as_csv):
+        return header_dictionary(spark, as_csv)
     if name != "coded_records":
-        return table
+        return spark.read.parquet(table_path(data_dir, name))
+    if path_exists(spark, as_csv):
+        text = read_periods(spark, as_csv, PERIODS)
+        table = text.withColumns({c: F.col(c).cast(t) for c, t in CODED_TYPES.items() if c in text.columns})
+    else:
+        table = spark.read.parquet(table_path(data_dir, name))
     ends = [c for c in CODED_TRAILERS if c in table.columns]
     first = [c for c in CODED_IDENTIFIERS if c in table.columns]
     return table.select(*first, *[c for c in table.columns if c not in (*first, *ends)], *ends)
 
 
-def distinct_records(df: DataFrame, key: str = "record_id", wide: int = 32) -> DataFrame:
+def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     """Keep one row per ``key``; delivered copies are exact, so any row will do.
 
-    Copies agree in every column, so narrow rows are collapsed by grouping on
-    all of their columns: a hash aggregate with map-side combining, one
-    evenly spread shuffle (a key holds at most a handful of copies).  Rows
-    wider than ``wide`` columns are numbered within ``key`` instead and the
-    first kept, a sort-based pass that avoids hashing every column.
+    Copies agree in every column, so rows are grouped on all of their columns:
+    a hash aggregate that combines copies inside each task, then one evenly
+    spread shuffle.
     """
     if key not in df.columns:
         raise ValueError(f"{key} is not a column")
-    if len(df.columns) <= wide:
-        return df.distinct()
-    nth = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return df.withColumn("_copy", nth).where(F.col("_copy") == 1).drop("_copy")
+    return df.distinct()
 
 
 def coded_values(

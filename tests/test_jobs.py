@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyscope.functions.measures import MEASURES
 from tallyscope.operators.corrections import apply_winners, winning_corrections
 from tallyscope.plans import areas, checks, corrections, exchange, labelled, wide, zones
-from tallyscope.sources.tables import coded_values
+from tallyscope.sources.csv_files import write_by_period
+from tallyscope.sources.tables import coded_values, read_table
 
 
 def _fresh() -> str:
@@ -165,6 +166,36 @@ def test_labelled_csv_roundtrip(spark, odd_dir):
     want = sorted(((r.period, r.label, r.cells[0] or None) for r in rows.collect()), key=str)
     have = sorted(((r.period, r.Label, r.total) for r in back.select("period", "Label", "total").collect()), key=str)
     assert have == want
+    # 2000 and 2010 carry one table of counts and 2020 the other; their columns never mix.
+    for table, periods in (("p1_", "period = 2020"), ("p2_", "period <> 2020")):
+        columns = [c for c in back.columns if c.startswith(table)]
+        assert len(columns) >= 70
+        assert back.where(periods).where(" OR ".join(f"`{c}` IS NOT NULL" for c in columns)).count() == 0
+
+
+def test_reports_read_csv_snapshots(spark, odd_dir):
+    folder = _fresh()
+    write_by_period(spark.read.parquet(f"{odd_dir}/coded_records.parquet"), f"{folder}/coded_records.csv")
+    spark.read.parquet(f"{odd_dir}/zone_definitions.parquet").write.parquet(f"{folder}/zone_definitions.parquet")
+    for report in (areas.growth_report, zones.regional_report):
+        want = sorted(map(tuple, report(spark, odd_dir).collect()), key=str)
+        assert want and sorted(map(tuple, report(spark, folder).collect()), key=str) == want
+
+
+def test_dictionary_is_read_from_a_header(spark, tmp_path):
+    (tmp_path / "label_dictionary.csv").write_text("Total,Alder,Total\n")
+    found = read_table(spark, str(tmp_path), "label_dictionary").collect()
+    assert sorted(map(tuple, found)) == [(0, "Total"), (1, "Alder"), (2, "Total")]
+
+
+def test_area_totals_of_the_typed_table_shuffle_only_sums(spark, odd_dir):
+    out = _fresh()
+    wide.run_ingest_coded(spark, odd_dir, out)
+    totals = wide.measure_totals_by_area(spark.read.parquet(f"{out}/typed"))
+    plan = totals._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchanges = [i for i, line in enumerate(plan) if "Exchange" in line]
+    assert len(exchanges) == 1 and "partial_sum" in plan[exchanges[0] + 1]
+    assert sorted(map(tuple, totals.collect()), key=str) == sorted(map(tuple, wide.area_measure_totals(spark, odd_dir).collect()), key=str)
 
 
 def test_labelled_ingest_names_cells_by_their_own_period(spark, odd_dir):
