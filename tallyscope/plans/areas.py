@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyscope.functions import sql_text
@@ -30,7 +30,7 @@ from tallyscope.operators.growth import (
     with_projection,
     with_rank_desc,
 )
-from tallyscope.operators.panel import period_sum, to_panel
+from tallyscope.operators.panel import period_sum, present_in, to_panel
 from tallyscope.sources.tables import coded_in_periods, coded_values, read_table
 from tallyscope.sources.workspace import run_dir
 
@@ -193,14 +193,12 @@ def category_growth_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         keep=["period", "stusab"],
         where=F.col("stusab").isNotNull() & coded_in_periods(P),
     )
-    long = rows.select(
-        "period",
-        "stusab",
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in SINGLE_CATEGORIES])
-        ).alias("cell"),
-    ).select("period", "stusab", "cell.measure", "cell.value")
-    panel = to_panel(long, ["stusab", "measure"])
+    sums = [period_sum(m, p).alias(f"{m}_{p}") for m in SINGLE_CATEGORIES for p in P]
+    per_area = rows.groupBy("stusab").agg(*sums, *[present_in(p).alias(f"_has_{p}") for p in P])
+    cells = [
+        F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}_{p}").alias(f"pop_{p}") for p in P]) for m in SINGLE_CATEGORIES
+    ]
+    panel = per_area.where(" AND ".join(f"_has_{p}" for p in P)).select("stusab", F.inline(F.array(*cells)))
     panel = panel.withColumn("growth", growth("pop_2000", "pop_2020"))
     return _doubles(panel, POP).select("stusab", "measure", *POP, "growth")
 
@@ -562,9 +560,9 @@ def area_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = coded_values(
         spark, data_dir, ["p0010001"], keep=["period", "stusab"], where=coded_in_periods(P), rename={"p0010001": "value"}
     )
-    per_area = rows.where(F.col("stusab").isNotNull()).groupBy("period", "stusab").agg(F.sum("value").alias("_a"))
-    grand = rows.groupBy("period").agg(F.sum("value").alias("_g"))
-    return per_area.join(grand, "period", "left").select(
+    per_area = rows.groupBy("period", "stusab").agg(F.sum("value").alias("_a"))
+    grand = F.sum("_a").over(Window.partitionBy("period"))  # one row per area: small
+    return per_area.withColumn("_g", grand.cast("decimal(28,1)")).where(F.col("stusab").isNotNull()).select(
         "period",
         "stusab",
         as_double("_a").alias("total"),
