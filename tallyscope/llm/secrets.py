@@ -34,11 +34,26 @@ class Rule:
     least: int = 1
 
 
+#: What stands between the lines of a key: line ends, also written out as \n, indentation, quotation marks.
+_BETWEEN = r"(?:\\[nrt]|[^\w-])++"
+_LONG = r"[A-Za-z0-9+/=]{20,}+"
+_FIELD = r"[A-Za-z][A-Za-z-]*: (?:(?!\s[A-Za-z0-9+/=]{40})[^\r\n\\])*+"
+_MARGIN = r"[^\w\r\n\\-]*+"
+_LINE_END = r"(?:(?:\\++r)?\\++n|\r?\n|\r)"
+#: A private key from its heading to the matching end, whatever lies between.  If the end is missing, it reaches
+#: over header fields, long stretches of base64, and the lines right below that hold nothing but shorter ones.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?P<label>[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END (?P=label)-----"
+    rf"|(?:(?:{_BETWEEN}{_FIELD})*{_BETWEEN}{_LONG}(?:{_BETWEEN}{_LONG})*)?"
+    rf"(?:{_MARGIN}{_LINE_END}{_MARGIN}[A-Za-z0-9+/=]++(?={_MARGIN}(?:{_LINE_END}|\Z)))*)"
+)
+
 RULES = (
     Rule("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("repository_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

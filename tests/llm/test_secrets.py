@@ -48,3 +48,21 @@ def test_trigram_expressions():
     assert trigram_query("(abc|xyz.*)+") == ("or", ["abc", "xyz"])
     assert trigram_query("ab?c") is True
     assert trigram_query("(?:abc)?x") is True
+
+
+def test_private_keys_are_masked_whole(spark):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(9)] + ["q8Zr+w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00AA", ""]
+    pgp = ["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1", "", *lines, "=aB3d", "-----END PGP PRIVATE KEY BLOCK-----"]
+    keys = [
+        "\n".join([begin, *lines, end]), "\r\n".join([begin, *fields, *lines, end]), "\\n".join([begin, *lines, end]), " ".join([begin, *lines, end]),
+        "\n".join("    > " + line for line in [begin, *lines, end]).lstrip(" >"), "\n".join(pgp),
+        "\n".join([begin, *lines]), "\r\n".join([begin, *fields, *lines]), "\\n".join([begin, *lines]), "\n".join(pgp[:-1]), "\n    ".join([begin, *lines]),
+        "\n".join([begin, "c2hvcnQ", "a2V5"]), " ".join([begin, *fields[:2], *lines[:9]]),
+    ]
+    texts = [f"Before.\n{key}\n\nAfter it, more text." for key in keys] + [f"{keys[6]}\n{keys[0]}\nBoth.", keys[6], f"A heading is {begin} and no more."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = [r.text for r in mask_secrets(documents).orderBy("doc_id").collect()]
+    assert clean == ["Before.\n[secret]\n\nAfter it, more text."] * len(keys) + ["[secret]\n[secret]\nBoth.", "[secret]", "A heading is [secret] and no more."]
