@@ -23,8 +23,14 @@ LEAST_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and those that resemble no language of the labelled documents."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns)
+    """Drops texts without letters and those that resemble no language of the labelled documents.
+
+    If no document is labelled, there is nothing to resemble, and every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, docs.columns)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 

@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline on invented documents."""
+
+from corpus_pipeline import keep_known_languages
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["A plain sentence about the weather.", "これは文です。", "é", "12 + 30 = 42", "", None]
+    documents = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = keep_known_languages(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
