@@ -4,6 +4,10 @@ A paragraph's digest is added to three cells of a small table.  Subtracting the
 tables of two versions cancels the paragraphs they share; cells left with a
 single digest give it away, which frees further cells, until all that differs is
 recovered.  If it does not fit the table, larger ones are tried.
+
+Paragraphs end with a line or a sentence.  Long ones are cut further at places
+chosen by the bytes before them, so that a change moves only the cuts near it and
+the rest keeps its digests, in any script and with or without stops.
 """
 
 from __future__ import annotations
@@ -20,11 +24,35 @@ from tallyscope.llm.text_arrays import mixed, pieces, span_hashes, utf8, word_sp
 
 #: Paragraphs end with a line, and long ones are divided at the ends of sentences.
 IN_PARAGRAPH = np.array([b not in b"\r\n.!?" for b in range(256)])
+#: Bytes of a paragraph before its first possible cut, and bytes whose hash speaks for or against a cut behind them.
+WHOLE, DECIDING = 32, 16
+#: Of so many places in a row (a power of two), the one with the least hash becomes a cut.
+PLACES = 64
 #: Cells of a published fingerprint, a multiple of three.
 CELLS = 12
 _SEEDS = np.array([0x1B873593CC9E2D51, 0x52DCE729E6546B64, 0x38495AB5A1B2C3D4], np.uint64)
 
 
+def divided(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans, with those of ``WHOLE + PLACES`` bytes and more cut so that no ``PLACES`` places in a row lack a cut."""
+    long = np.flatnonzero(ends - starts >= WHOLE + PLACES)
+    if not len(long):
+        return starts, ends
+    counts = ends[long] - starts[long] - WHOLE
+    owner = np.repeat(np.arange(len(long)), counts)
+    places = np.arange(len(owner)) + (starts[long] + WHOLE - np.cumsum(counts) + counts)[owner]
+    # The hash above, the number of the place below: the least of these is the first place with the least hash.
+    below = np.uint64(40)
+    least = span_hashes(data, places - DECIDING, places) >> below << below | np.arange(len(places), dtype=np.uint64)
+    width = 1
+    while width < PLACES:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    least = least[owner[: len(least)] == owner[PLACES - 1 :]] & np.uint64((1 << 40) - 1)
+    cuts = places[np.unique(least).astype(np.int64)]
+    return np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+
+
 @dataclass
 class Paragraphs:
     """Distinct paragraph digests of some texts: the digests, the row of each, and how many a row has."""
@@ -39,7 +67,7 @@ class Paragraphs:
         starts, ends = word_spans(data, bounds, IN_PARAGRAPH)
         written = np.append(0, np.cumsum(IN_PARAGRAPH[data] & (data != 32)))
         filled = written[ends] > written[starts]
-        starts, ends = starts[filled], ends[filled]
+        starts, ends = divided(data, starts[filled], ends[filled])
         digests = span_hashes(data, starts, ends)
         rows = np.searchsorted(bounds, starts, "right") - 1
         order = np.lexsort((digests, rows))

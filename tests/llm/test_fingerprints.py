@@ -27,3 +27,22 @@ def test_differences_are_recovered(spark):
         assert abs(row.near - (2 * len(left & right) / (len(left) + len(right)) if left or right else 1)) < 1e-9
         assert (row.f == row.g) == (left == right)
     assert compare_versions(versions.limit(0), ["doc_id"], {"f": "text"}, {}).collect() == []
+
+
+def test_long_paragraphs_keep_the_digests_of_unchanged_parts(spark):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randrange(2, 9)))
+    spaced = lambda n: " ".join(word() for _ in range(n))[:n]
+    unspaced = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9000)) + "。" * (draw.random() < 0.1) for _ in range(n))[:n]
+    rows = []
+    for text in (spaced, unspaced, lambda n: (word() + " ") * n):
+        for n in (200, 1000, 20000):
+            for _ in range(10):
+                a = text(n)[:n]
+                rows.append((n, a, a[: n // 2] + text(n)[: n // 2], "An addition " + a, text(n)[:n]))
+    versions = spark.createDataFrame(rows, "n int, text string, edited string, longer string, other string")
+    pairs = {name: ("text", name) for name in ("edited", "longer", "other")}
+    for row in compare_versions(versions, ["n"], {}, pairs).collect():
+        assert row.edited > row.other and row.longer > row.other
+        if row.n >= 1000:
+            assert row.edited > 0.2 and row.longer > 0.5
