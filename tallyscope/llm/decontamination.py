@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyscope.llm.tables import saved
 from tallyscope.llm.text_arrays import LOWER, pieces, span_hashes, utf8, word_spans
 from tallyscope.sources.tables import read_table
 
 #: Words are runs of letters, digits and everything beyond ASCII.
 IN_WORD = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 
-#: Bytes of benchmark text searched for in one pass over the documents.
+#: Memory that the phrases searched for in one pass over the documents may take.
 BLOCK_BYTES = 64 << 20
 
 
@@ -204,15 +205,24 @@ def _scan(phrases: Phrases, keep: list[str]):
     return run
 
 
-def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[tuple[str, str]]]:
+def _phrase_bytes(text: str, window: int) -> int:
+    """About how much memory the phrases of an item take while they are made: each word begins one and is spelled in ``window``."""
+    data, bounds = utf8(pa.array([text], pa.large_string()))
+    return len(word_spans(data, bounds, IN_WORD)[0]) * (16 * window + 300) + window * len(data)
+
+
+def _blocks(benchmark: DataFrame, window: int, most_bytes: int) -> Iterator[tuple[list[tuple[str, str]], bool]]:
+    """Runs of items, and whether a run is the last; it is emptied when the next is asked for."""
     block, size = [], 0
     for item in benchmark.selectExpr("coalesce(cast(item_id AS string), '')", "coalesce(text, '')").toLocalIterator():
+        own = _phrase_bytes(item[1], window)
+        if block and size + own > most_bytes:
+            yield block, False
+            block.clear()
+            size = 0
         block.append(tuple(item))
-        size += len(item[1])
-        if size >= most_bytes:
-            yield block
-            block, size = [], 0
-    yield block
+        size += own
+    yield block, True
 
 
 def find_benchmark_text(
@@ -225,22 +235,22 @@ def find_benchmark_text(
     ``n_words``; ``spans``, merged, each with its words [first, last) and
     characters [start, end); ``items``, the sorted ids of the items found.  A
     null text has no words, a null item_id reads as ''; repeated rows each keep
-    their result.  The benchmark is searched for in blocks of ``block_bytes``
-    of its text, pass after pass, so a task holds one block whatever its size.
+    their result.  The benchmark is searched for in blocks of items whose phrases
+    take about ``block_bytes`` of memory, or of one item if it takes more.  What a
+    pass finds is written before the next block is read, so that a task and the
+    driver hold one block at a time.
     """
     kind = {field.name: field.dataType.simpleString() for field in documents.schema.fields}
     clash = {"n_words", "spans", "items"} & {*keep}
     if clash:
         raise ValueError(f"columns to keep have the names of results: {sorted(clash)}")
     found = documents.select(*dict.fromkeys([*keep, "text"]))
-    blocks = _blocks(benchmark, block_bytes)
-    block = next(blocks)
-    while block is not None:
-        after = next(blocks, None)
-        names = keep if after is None else list(dict.fromkeys([*keep, "text"]))
+    for block, last in _blocks(benchmark, window, block_bytes):
+        names = keep if last else list(dict.fromkeys([*keep, "text"]))
         schema = "".join(f"`{name}` {kind[name]}, " for name in names) + _FOUND
         found = found.mapInArrow(_scan(Phrases(block, window), names), schema)
-        block = after
+        if not last:
+            found = saved(found, "benchmark_text")
     return found
 
 

@@ -51,6 +51,14 @@ def test_matches_a_plain_search(spark):
                 assert WORD.findall(lowered(text_[s.start : s.end])) == WORD.findall(lowered(text_))[s.first : s.last]
 
 
+def test_one_block_at_a_time(spark):
+    documents = spark.createDataFrame([(1, "one two three four")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "one two"), (2, "three four"), (3, "five")], "item_id bigint, text string")
+    found = find_benchmark_text(documents, benchmark, ["doc_id"], block_bytes=1)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [row["items"] for row in found.collect()] == [["1", "2"]]
+
+
 def test_no_documents_or_no_benchmark(spark):
     documents = spark.createDataFrame([(1, "some text")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
