@@ -22,11 +22,16 @@ from tallyscope.llm.page_examples import labelled_pages
 from tallyscope.llm.text_arrays import pieces
 from tallyscope.sources.tables import read_table
 
+#: Elements of formulas.
+MATH = frozenset(
+    "math maction maligngroup malignmark menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace"
+    " msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml".split()
+)
 #: Elements that run on within a line of text; all others begin and end a block.
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = MATH | frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content, and elements whose content is no text of the page.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title svg math iframe object canvas".split())
+UNSEEN = frozenset("head script style template noscript title svg iframe object canvas".split())
 #: Elements that a new one of the same kind, or the end of their parent, closes.
 OPTIONAL_END = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _WORD = re.compile(r"[a-z]+")

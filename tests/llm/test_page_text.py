@@ -23,6 +23,13 @@ def test_blocks_of_broken_markup():
     assert read_blocks("") == read_blocks("<") [1:] == []
 
 
+def test_formulas_stay_in_their_block(model):
+    formula = "<math><mrow><msup><mi>x</mi><mn>2</mn></msup><mspace/><mo>=</mo><mfrac><mi>a</mi><mi>b</mi></mfrac></mrow></math>"
+    page = f"<nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>We know that {formula} holds here.</p></article><footer>&copy; us</footer>"
+    assert [block.text for block in read_blocks(page)] == ["Home", "Title", "We know that x2=ab holds here.", "© us"]
+    assert model.main_text(page) == "Title We know that x2=ab holds here."
+
+
 def test_on_a_table(spark, model):
     page = '<nav><a href="/">Home</a></nav><div class="ad">Buy this now.</div><article><h1>Title</h1><p>Some text is here.</p></article><footer>&copy; us</footer>'
     rows = [(1, page), (2, None), (3, ""), (4, "<nav><a>x</a></nav>"), (1, page), (5, "<article><p>" + "word " * 100_000 + "</article>")]
