@@ -32,3 +32,8 @@ def trim_space(c: str | Column) -> Column:
 def area_of_label(c: str | Column) -> Column:
     """The area name ending a unit label: the text after its last comma, trimmed."""
     return trim_space(F.regexp_extract(col_of(c), r"([^,]*)$", 1))
+
+
+def folded_name(c: str | Column) -> Column:
+    """A name for comparison: lower case, each run of white space (no-break space included) one space, trimmed."""
+    return F.lower(F.btrim(F.regexp_replace(col_of(c), rf"[{_SPACE}]+", " ")))

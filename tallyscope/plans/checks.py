@@ -9,29 +9,16 @@ from pyspark.sql.types import DecimalType
 
 from tallyscope.functions import sql_text
 from tallyscope.functions.measures import as_double, parse_measure
-from tallyscope.sources.reports import input_fingerprint, write_table_once
-from tallyscope.sources.tables import coded_values, distinct_records, read_table
+from tallyscope.operators.subtotals import P1_SUBTOTALS
+from tallyscope.sources.reports import write_table_once
+from tallyscope.sources.tables import coded_values, distinct_records, inputs, read_table
 from tallyscope.sources.workspace import run_dir
 
 
 _WIDE = DecimalType(38, 1)
 
-
-def _p1(i: int) -> str:
-    return f"p001{i:04d}"
-
-
 # Subtotal rules of the first table: each subtotal cell and the cells it adds up.
-SUBTOTAL_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    (_p1(1), (_p1(2), _p1(9))),
-    (_p1(2), tuple(_p1(i) for i in range(3, 9))),
-    (_p1(9), (_p1(10), _p1(26), _p1(47), _p1(63), _p1(70))),
-    (_p1(10), tuple(_p1(i) for i in range(11, 26))),
-    (_p1(26), tuple(_p1(i) for i in range(27, 47))),
-    (_p1(47), tuple(_p1(i) for i in range(48, 63))),
-    (_p1(63), tuple(_p1(i) for i in range(64, 70))),
-    (_p1(70), (_p1(71),)),
-)
+SUBTOTAL_RULES: tuple[tuple[str, tuple[str, ...]], ...] = tuple(P1_SUBTOTALS.items())
 
 
 def measure_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +73,8 @@ def _subtotal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_subtotal_check(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Find records whose subtotals differ from their parts and write them to a quarantine table."""
-    raw = read_table(spark, data_dir, "coded_records")
     failures = subtotal_failures(_subtotal_rows(spark, data_dir))
-    write_table_once(spark, failures, f"{out_dir}/quarantine", input_fingerprint(raw))
+    write_table_once(spark, failures, f"{out_dir}/quarantine", inputs(spark, data_dir, "coded_records"))
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 

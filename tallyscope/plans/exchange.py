@@ -13,6 +13,7 @@ from tallyscope.sources.csv_files import (
     write_by_period,
     write_labelled_period,
 )
+from tallyscope.sources.reports import next_version
 from tallyscope.sources.tables import read_table
 from tallyscope.sources.workspace import run_dir
 
@@ -27,11 +28,13 @@ def run_csv_snapshot_roundtrip(spark: SparkSession, data_dir: str, out_dir: str)
 
     Returns every row (copies kept) with ``record_id``, ``period``, ``stusab``
     and ``p0010001`` as text.  Padding inside values survives the trip; empty
-    text comes back null, like a missing value.
+    text comes back null, like a missing value.  A second export to ``out_dir``
+    takes the place of the first (``latest_version`` names its folder).
     """
     records = read_table(spark, data_dir, "coded_records")
-    write_by_period(records, out_dir)
-    back = read_periods(spark, out_dir, _periods_of(records))
+    folder = next_version(spark, out_dir)
+    write_by_period(records, folder)
+    back = read_periods(spark, folder, _periods_of(records))
     return back.select("record_id", "period", "stusab", "p0010001")
 
 

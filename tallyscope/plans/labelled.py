@@ -11,8 +11,8 @@ from tallyscope.functions.text import area_of_label
 from tallyscope.operators.growth import decliners, ranking, with_growth, with_projection
 from tallyscope.operators.labelled import cells_under, long_cells, total_cells
 from tallyscope.operators.panel import period_sum, to_panel
-from tallyscope.sources.reports import input_fingerprint, write_table_once
-from tallyscope.sources.tables import read_table
+from tallyscope.sources.reports import write_table_once
+from tallyscope.sources.tables import inputs, read_table
 from tallyscope.sources.workspace import run_dir
 
 P = PERIODS
@@ -39,9 +39,8 @@ def labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_labelled(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the long cells as a table partitioned by period and return it."""
-    rows, headers = _tables(spark, data_dir)
     write_table_once(
-        spark, labelled_cells(spark, data_dir), f"{out_dir}/cells", input_fingerprint(rows, headers), partition_by=["period"]
+        spark, labelled_cells(spark, data_dir), f"{out_dir}/cells", inputs(spark, data_dir, "labelled_rows", "labelled_headers"), partition_by=["period"]
     )
     stored = spark.read.parquet(f"{out_dir}/cells")
     return stored.select("row_id", F.col("period").cast("int").alias("period"), "label", "position", "header", "value")

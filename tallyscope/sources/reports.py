@@ -1,7 +1,8 @@
 """Report and table writers.
 
-Writers never delete: they write into folders a job run has just named (see
-``workspace.run_dir``) and refuse to write over existing data.
+Writers never delete.  A report folder holds numbered versions of the report:
+writing adds one, and readers take the newest that is complete, so a second run
+replaces what readers see while a broken run changes nothing.
 """
 
 from __future__ import annotations
@@ -12,12 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_csv_report(df: DataFrame, path: str) -> str:
-    """One headed CSV part file in a new folder; for small, already aggregated reports."""
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
-    return path
-
-
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,18 +48,18 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def input_fingerprint(*tables: DataFrame) -> str:
-    """A digest of the files that tables are read from, used to recognise a rerun on the same input.
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under each path, used to recognise a rerun on the same input.
 
     It covers each file's path, length and modification time, so new content
-    under an old name counts as other input.  The files are summed up by Spark;
-    their list never reaches the driver.
+    under an old name counts as other input.  The files, of whatever format, are
+    listed and summed up by Spark without being read.
     """
-    about = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    found = [
-        tuple(table.select(about.alias("file")).distinct().agg(F.count("*"), F.sum(F.col("file").cast("decimal(20,0)"))).first())
-        for table in tables
-    ]
+    about = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    found = []
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        found.append(tuple(files.agg(F.count("*"), F.sum(about)).first()))
     return hashlib.sha256(repr(found).encode()).hexdigest()
 
 
@@ -73,6 +68,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the versions in a report folder, finished or not, in ascending order."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdecimal())
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Path of a new version inside a report folder.
+
+    Spark marks it complete (``_SUCCESS``) when the write to it ends.  Two jobs
+    that write one report at the same time may choose the same number, and one
+    of them then fails.
+    """
+    return f"{folder.rstrip('/')}/v{max(_versions(spark, folder), default=0) + 1:06d}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """Path of the newest complete version inside a report folder."""
+    for number in reversed(_versions(spark, folder)):
+        path = f"{folder.rstrip('/')}/v{number:06d}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    raise FileNotFoundError(f"{folder} holds no complete report")
+
+
+def write_csv_report(df: DataFrame, folder: str) -> str:
+    """One headed CSV part file as the newest version of the report; for small, already aggregated reports."""
+    path = next_version(df.sparkSession, folder)
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    return path
+
+
+def read_csv_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete version of a report, every column as text."""
+    return spark.read.option("header", True).csv(latest_version(spark, folder))
+
+
 def write_table_once(
     spark: SparkSession, df: DataFrame, path: str, fingerprint: str, partition_by: list[str] | None = None
 ) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.measures import PERIODS, parse_measure
 from tallyscope.sources.csv_files import header_dictionary, read_periods
-from tallyscope.sources.reports import path_exists
+from tallyscope.sources.reports import input_fingerprint, path_exists
 
 # Identifier columns of the coded records, in table order.
 CODED_IDENTIFIERS: tuple[str, ...] = (
@@ -31,6 +31,8 @@ CODED_IDENTIFIERS: tuple[str, ...] = (
 )
 # Bookkeeping columns that follow the measures.
 CODED_TRAILERS: tuple[str, ...] = ("source_file", "loaded_at")
+# A column that snapshots with recovered counts add: which counts were not delivered.
+RECOVERED = "recovered"
 # The columns of coded records that are not text.
 CODED_TYPES = {"record_id": "bigint", "period": "int", "loaded_at": "timestamp_ntz"}
 
@@ -39,6 +41,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is stored: its CSV form if there is one, else Parquet."""
+    as_csv = f"{data_dir.rstrip('/')}/{name}.csv"
+    if name in ("coded_records", "label_dictionary") and path_exists(spark, as_csv):
+        return as_csv
+    return table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder, as stored.
 
@@ -48,16 +58,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Spark moves the columns that partition a table to its end; coded records
     get their own order back, since measures are also chosen by position.
     """
-    as_csv = f"{data_dir.rstrip('/')}/{name}.csv"
-    if name == "label_dictionary" and path_exists(spark, as_csv):
-        return header_dictionary(spark, as_csv)
+    path = stored_path(spark, data_dir, name)
+    if name == "label_dictionary" and path.endswith(".csv"):
+        return header_dictionary(spark, path)
     if name != "coded_records":
-        return spark.read.parquet(table_path(data_dir, name))
-    if path_exists(spark, as_csv):
-        text = read_periods(spark, as_csv, PERIODS)
+        return spark.read.parquet(path)
+    if path.endswith(".csv"):
+        text = read_periods(spark, path, PERIODS)
         table = text.withColumns({c: F.col(c).cast(t) for c, t in CODED_TYPES.items() if c in text.columns})
     else:
-        table = spark.read.parquet(table_path(data_dir, name))
+        table = spark.read.parquet(path)
     ends = [c for c in CODED_TRAILERS if c in table.columns]
     first = [c for c in CODED_IDENTIFIERS if c in table.columns]
     return table.select(*first, *[c for c in table.columns if c not in (*first, *ends)], *ends)
@@ -105,6 +115,11 @@ def coded_values(
     return distinct_records(parsed)
 
 
+def inputs(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the files that hold the named tables, in either form."""
+    return input_fingerprint(spark, *[stored_path(spark, data_dir, name) for name in names])
+
+
 def coded_in_periods(periods: Iterable[int] = PERIODS) -> Column:
     return F.col("period").isin(list(periods))
 

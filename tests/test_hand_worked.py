@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.measures import MEASURES, growth, projection
 from tallyscope.plans import corrections, wide, zones
-from tallyscope.sources.reports import input_fingerprint
+from tallyscope.sources.reports import input_fingerprint, read_csv_report
 from tallyscope.sources.tables import CODED_IDENTIFIERS, CODED_TRAILERS
 
 
@@ -35,17 +35,17 @@ def test_measures_by_position_on_a_partitioned_table(spark, tmp_path):
     labels.write.parquet(str(tmp_path / "parts/label_dictionary.parquet"))
     found = wide.run_wide_totals(spark, str(tmp_path / "parts"), str(tmp_path / "out"), by="position").where("position = 0").collect()
     assert {r.Year: r.total for r in found} == {"Total 2000": 10.0, "Total 2010": 20.0, "Total 2020": 30.0}
-    report = spark.read.option("header", True).csv(str(tmp_path / "out/report")).collect()
+    report = read_csv_report(spark, str(tmp_path / "out/report")).collect()
     assert [r.L0 for r in report] == ["10.0", "20.0", "30.0"]
 
 
 def test_new_content_under_an_old_name_is_other_input(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(3).coalesce(1).write.parquet(path)
-    before = input_fingerprint(spark.read.parquet(path))
-    assert before == input_fingerprint(spark.read.parquet(path))
+    before = input_fingerprint(spark, path)
+    assert before == input_fingerprint(spark, path)
     spark.range(5000).coalesce(1).write.mode("overwrite").parquet(path)
-    assert before != input_fingerprint(spark.read.parquet(path))
+    assert before != input_fingerprint(spark, path)
 
 
 def test_corrected_units_and_snapshot(spark, tmp_path):

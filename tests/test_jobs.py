@@ -13,6 +13,7 @@ from tallyscope.functions.measures import MEASURES
 from tallyscope.operators.corrections import apply_winners, winning_corrections
 from tallyscope.plans import areas, checks, corrections, exchange, labelled, wide, zones
 from tallyscope.sources.csv_files import write_by_period
+from tallyscope.sources.reports import read_csv_report
 from tallyscope.sources.tables import coded_values, read_table
 
 
@@ -47,7 +48,7 @@ def test_wide_totals_by_name_and_position_agree_and_write_csv(spark, sf001):
     by_pos = wide.run_wide_totals(spark, sf001, out_b, by="position").collect()
     assert sorted(by_name) == sorted(by_pos)
     assert len(by_name) == 3 * len(MEASURES)
-    csv = spark.read.option("header", True).csv(f"{out_a}/report")
+    csv = read_csv_report(spark, f"{out_a}/report")
     assert csv.count() == 3
     assert csv.columns[0] == "Year" and len(csv.columns) == 1 + len(MEASURES)
     labels = [r.unique_label for r in wide.dictionary_labels(spark, sf001).collect()]
