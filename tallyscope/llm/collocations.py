@@ -3,13 +3,15 @@
 Each shard of documents gets two full-text indexes over word numbers, of the
 text and of the reversed text.  An interval of rows in one stands for all
 occurrences of a phrase, and the matching interval in the other is kept beside
-it, so that a phrase can grow by a word on either side.  Growing every word
-leftwards and every pair rightwards yields all phrases of up to three words
-with their counts, which are summed across shards.
+it, so that a phrase can grow by a word on either side: words grow leftwards to
+pairs, pairs rightwards to phrases of three.  Counts are summed across shards
+after each step, and only phrases that are frequent everywhere grow further,
+since no phrase is more frequent than its parts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +31,8 @@ ENDS_PIECE = np.array([b in b".,;:!?" or 10 <= b <= 13 for b in range(256)])
 IN_WORD = ~ENDS_PIECE & np.array([b not in (32, 9) for b in range(256)])
 #: Text in one shard.
 SHARD_BYTES = 4 << 20
+#: Rows of 64 bits in a sieve (8 MB).  Past tens of millions of frequent phrases it lets more through; results stay the same.
+SIEVE_ROWS = 1 << 20
 _WHOLE = "decimal(38,0)"
 
 
@@ -96,56 +100,134 @@ class TwoWayIndex:
         return np.column_stack([phrases.words[owner], symbol])[real], counts[real]
 
 
-def _numbered_words(shard: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The shard as numbers with breaks (0), and for each number its word and the number of its language."""
-    data, bounds = utf8(shard.column("text"))
-    data = LOWER[data]
-    starts, ends = word_spans(data, bounds, IN_WORD)
-    languages = shard.column("lang").dictionary_encode().indices.to_numpy().astype(np.int64)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    hashes = mixed(span_hashes(data, starts, ends) + languages[owner].astype(np.uint64))
-    _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-    vocabulary = pa.array([data[s:e].tobytes() for s, e in zip(starts[first], ends[first], strict=True)], pa.binary())
-    ended = np.append(0, np.cumsum(ENDS_PIECE[data]))
-    breaks = np.flatnonzero((ended[starts[1:]] > ended[ends[:-1]]) | (owner[1:] != owner[:-1])) + 1
-    return np.append(np.insert(numbers + 1, breaks, 0), 0), vocabulary, languages[owner[first]]
-
-
-def _shard_counts(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases of one shard; the empty phrase stands for all words."""
-    symbols, vocabulary, languages = _numbered_words(shard)
-    names = shard.column("lang").dictionary_encode().dictionary
-    index = TwoWayIndex(symbols, len(vocabulary) + 1)
-    single = index.single()
-    pairs = index.leftwards(single)
-    words, counts = single.words[1:], single.counts[1:]
-    totals = np.bincount(languages, counts, len(names)).astype(np.int64)
-    found = [(np.zeros((len(names), 0), np.int64), totals, np.arange(len(names)))]
-    for words, counts in ((words, counts), (pairs.words, pairs.counts), index.rightwards(pairs)):
-        found.append((words, counts, languages[words[:, 0] - 1]))
-    for words, counts, language in found:
-        parts = [vocabulary.take(pa.array(column - 1)) for column in words.T]
-        phrase = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(counts), pa.binary())
-        columns = [names.take(pa.array(language)), phrase.cast(pa.string()), pa.array(np.full(len(counts), words.shape[1], np.int32)), pa.array(counts)]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "found"])
-
-
-def phrase_counts(documents: DataFrame) -> DataFrame:
-    """``lang``, ``phrase``, ``n_words`` (0 to 3) and ``found``: how often each phrase occurs in each language.
+def _joined_hashes(*words: np.ndarray) -> np.ndarray:
+    """One hash per phrase from the hashes of its words."""
+    value = mixed(words[0])
+    for word in words[1:]:
+        value = mixed(value + word)
+    return value
+
+
+class Sieve:
+    """A bitmap of phrase hashes: it lets all its members pass, and few others."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        self.bits = bits
+
+    @staticmethod
+    def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and bit of each hash."""
+        return (hashes >> np.uint64(6)).astype(np.int64) % SIEVE_ROWS, np.uint64(1) << (hashes & np.uint64(63))
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        row, bit = self.places(hashes)
+        return self.bits[row] & bit != 0
+
+    @classmethod
+    def of(cls, phrases: DataFrame) -> Sieve:
+        """The sieve of ``lang`` and ``phrase``; Spark sets the bits, and at most ``SIEVE_ROWS`` rows come back."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = Words(batch.column("phrase"), batch.column("lang"))
+                first = np.searchsorted(words.owner, np.arange(batch.num_rows + 1))
+                for size in np.unique(np.diff(first)).tolist():
+                    at = first[:-1][np.diff(first) == size]
+                    row, bit = cls.places(_joined_hashes(*[words.hashes[at + k] for k in range(size)]))
+                    yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(bit.view(np.int64))], ["place", "bit"])
+
+        rows = phrases.select("lang", "phrase").mapInArrow(run, "place bigint, bit bigint").groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+        bits = np.zeros(SIEVE_ROWS, np.uint64)
+        bits[rows.column("place").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+        return cls(bits)
+
+
+class Words:
+    """The words of a column of texts: their places, the rows they are in, and hashes that tell languages apart."""
+
+    def __init__(self, texts: pa.Array, languages: pa.Array) -> None:
+        data, bounds = utf8(texts)
+        self.data = LOWER[data]
+        self.starts, self.ends = word_spans(self.data, bounds, IN_WORD)
+        self.owner = np.searchsorted(bounds, self.starts, "right") - 1
+        coded = languages.dictionary_encode()
+        self.names = coded.dictionary
+        self.language = coded.indices.to_numpy().astype(np.int64)[self.owner]
+        salts = np.array([zlib.crc32(name.encode()) for name in self.names.to_pylist()], np.uint64)
+        self.hashes = mixed(span_hashes(self.data, self.starts, self.ends) + salts[self.language])
+
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number, from 0, and for each number a word that has it."""
+        _, first, numbers = np.unique(self.hashes, return_index=True, return_inverse=True)
+        return numbers, first
+
+    def spelled(self, words: np.ndarray) -> pa.Array:
+        return pa.array([self.data[s:e].tobytes() for s, e in zip(self.starts[words], self.ends[words], strict=True)], pa.binary())
+
+    def breaks(self) -> np.ndarray:
+        """Words that begin a piece, the first one left out."""
+        ended = np.append(0, np.cumsum(ENDS_PIECE[self.data]))
+        return np.flatnonzero((ended[self.starts[1:]] > ended[self.ends[:-1]]) | (self.owner[1:] != self.owner[:-1])) + 1
+
+
+def _table(languages: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([languages, phrases.cast(pa.string()), pa.array(counts.astype(np.int64))], ["lang", "phrase", "found"])
+
+
+def _count_words(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Counts of single words, and of all words of a language under the empty phrase."""
+    words = Words(shard.column("text"), shard.column("lang"))
+    numbers, first = words.numbered()
+    yield _table(words.names.take(pa.array(words.language[first])), words.spelled(first), np.bincount(numbers, minlength=len(first)))
+    yield _table(words.names, pa.array([b""] * len(words.names)), np.bincount(words.language, minlength=len(words.names)))
+
+
+def _count_phrases(shard: pa.RecordBatch, sieves: list[Sieve]) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases one word longer than those of the last sieve; only what passes the sieves grows."""
+    words = Words(shard.column("text"), shard.column("lang"))
+    numbers, first = words.numbered()
+    frequent = sieves[0].passes(_joined_hashes(words.hashes[first]))
+    renumbered = np.where(frequent, np.cumsum(frequent), 0)
+    first = first[frequent]
+    index = TwoWayIndex(np.append(np.insert(renumbered[numbers], words.breaks(), 0), 0), len(first) + 1)
+    pairs = index.leftwards(index.single())
+    found, counts = pairs.words, pairs.counts
+    hashes = words.hashes[first]
+    if len(sieves) > 1:
+        passed = sieves[1].passes(_joined_hashes(*hashes[found.T - 1]))
+        found, counts = index.rightwards(Phrases(*(part[passed] for part in pairs)))
+        passed = sieves[1].passes(_joined_hashes(*hashes[found[:, 1:].T - 1]))
+        found, counts = found[passed], counts[passed]
+    vocabulary = words.spelled(first)
+    phrases = pc.binary_join_element_wise(*[vocabulary.take(pa.array(column - 1)) for column in found.T], b" ")
+    yield _table(words.names.take(pa.array(words.language[first][found[:, 0] - 1])), phrases, counts)
+
+
+def phrase_counts(documents: DataFrame, least: int = 10) -> DataFrame:
+    """``lang``, ``phrase``, ``found`` and ``n_words`` of all phrases of up to three words found at least so often in a language.
 
     ``documents`` has the columns ``lang`` and ``text``; others are ignored.  A
     null language counts as ``und``, a null text as empty.  Repeated rows count
-    each time.  The empty phrase is counted once per word.
+    each time.  The empty phrase, with 0 words, is found once for every word.
     """
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.length("text") > 0)
+    session = documents.sparkSession
+    levels: list[DataFrame] = []
+    shared: list = []
+    for n_words in (1, 2, 3):
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in pieces(batch, "text", SHARD_BYTES):
-                yield from _shard_counts(shard)
+        def run(batches: Iterator[pa.RecordBatch], sieves: tuple = tuple(shared)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in pieces(batch, "text", SHARD_BYTES):
+                    yield from _count_phrases(shard, [Sieve(s.value) for s in sieves]) if sieves else _count_words(shard)
 
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.length("text") > 0)
-    counted = texts.mapInArrow(run, "lang string, phrase string, n_words int, found bigint")
-    return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("found").alias("found"))
+        counted = texts.mapInArrow(run, "lang string, phrase string, found bigint").groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
+        kept = counted.where((F.col("found") >= least) | (F.col("phrase") == ""))
+        size = F.when(F.col("phrase") == "", 0).otherwise(n_words)
+        levels.append(saved(kept.withColumn("n_words", size), "collocations"))
+        if n_words < 3:
+            shared.append(session.sparkContext.broadcast(Sieve.of(levels[-1].where("n_words > 0")).bits))
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -165,8 +247,7 @@ def collocations(documents: DataFrame, least: int = 10, covered: int = 50, first
     ``l``, ``r``, ``n`` (all words of the language) and ``score``.  Ties in score
     go to the more frequent phrase, then to the first in byte order.
     """
-    # A part of a phrase is never rarer than the phrase, so rare phrases are of no further use.
-    counts = saved(phrase_counts(documents).where((F.col("found") >= least) | (F.col("n_words") == 0)), "collocations")
+    counts = phrase_counts(documents, least)
     words = F.split("phrase", " ", -1)
     cuts = F.transform(
         F.sequence(F.lit(1), F.col("n_words") - 1),

@@ -49,8 +49,9 @@ def invented(seed, n):
 def test_counts_and_collocations(spark):
     rows = [*invented(1, 80), (None, "a b a b a b"), ("en", None), ("en", ""), ("en", " ,. "), ("fr", "new york"), ("fr", "new york")]
     documents = spark.createDataFrame(rows, "lang string, text string").withColumn("phrase", F.lit("kept out")).repartition(3)
-    found = {(r.lang, r.phrase, r.n_words): r.found for r in phrase_counts(documents).collect()}
-    assert found == {k: v for k, v in counted(rows).items() if v}
+    for least in (1, 4):
+        found = {(r.lang, r.phrase, r.n_words): r.found for r in phrase_counts(documents, least).collect()}
+        assert found == {k: v for k, v in counted(rows).items() if v >= least or v and k[2] == 0}
     for least, covered, first in ((3, 50, 2000), (2, 30, 5)):
         got = {tuple(r) for r in collocations(documents, least, covered, first).collect()}
         assert got == expected(rows, least, covered, first)
