@@ -5,37 +5,80 @@ adjacent pairs that join to a piece of the vocabulary, ordered by the piece's
 score and then by place; the first pair is joined, its neighbours enter the
 agenda, and so on until it is empty.  No piece holds a space after another
 character, so the stretches between such places are encoded on their own and
-remembered.  New stretches of a batch run through their agendas side by side in
-numpy.  Each is checked against the sentencepiece library.
+remembered by hash.  New stretches of a batch run through their agendas side by
+side in numpy.  Each is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyscope.llm.text_arrays import pieces
+from tallyscope.llm.text_arrays import pieces, span_hashes, utf8
 from tallyscope.sources.tables import read_table
 
 SPACE = "▁"
-STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Longer stretches run through an agenda of their own.
 SIDE_BY_SIDE = 64
 #: Stretches that run side by side, few enough for the processor's cache.
 TOGETHER = 4096
-#: Remembered stretches in one worker, after which it starts afresh.
-REMEMBERED = 400_000
+#: Remembered stretches in one worker; past that, the half met longest ago is forgotten.
+REMEMBERED = 200_000
 _NEVER = np.int64(1) << 62
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+class Remembered:
+    """Ids of stretches by the hash of their spelling."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.counts, self.met = np.zeros((3, 0), np.int64)
+        self.ids = np.zeros(0, np.int32)
+        self.time = 0
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
+
+    def forget(self) -> None:
+        """Drops the half met longest ago."""
+        recent = np.sort(np.argsort(self.met, kind="stable")[len(self.met) // 2 :])
+        self.ids = self.ids[_ranges(self.starts[recent], self.counts[recent])]
+        self.hashes, self.counts, self.met = self.hashes[recent], self.counts[recent], self.met[recent]
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def add(self, hashes: np.ndarray, found: list[list[int]]) -> None:
+        """Adds stretches that it lacks."""
+        counts = np.array([len(ids) for ids in found], np.int64)
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32, counts.sum()))
+        merged = np.append(self.hashes, hashes)
+        order = np.argsort(merged)
+        self.hashes = merged[order]
+        self.starts, self.counts = np.append(self.starts, starts)[order], np.append(self.counts, counts)[order]
+        self.met = np.append(self.met, np.full(len(hashes), self.time))[order]
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of known stretches start, and how many each has."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.met[at] = self.time
+        return self.starts[at], self.counts[at]
+
+
 class Vocabulary:
     """The pieces of a model, what pairs join to them, and the ids of single bytes."""
 
@@ -66,7 +109,9 @@ class Vocabulary:
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelled = [bytes([self.bytes.index(i)]) if self.library.is_byte(i) else b"" if self.library.is_control(i) else names[i].replace(SPACE, " ").encode() for i in range(size)]
         self.spelled[self.library.unk_id()] = " ⁇ ".encode()
-        self.known: dict[str, list[int]] = {}
+        lengths = np.array([len(spelling) for spelling in self.spelled])
+        self.spelling = np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(self.spelled), np.uint8)
+        self.known = Remembered()
 
     def _as_ids(self, parts: list[str]) -> list[int]:
         """Ids of symbols; one that is no piece is spelled in bytes."""
@@ -146,29 +191,59 @@ class Vocabulary:
         cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
         return [flat[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
-    def _learn(self, stretches: list[str]) -> None:
-        """Encode new stretches, compare them with the library's answer and remember them."""
-        short = [s for s in stretches if len(s) <= SIDE_BY_SIDE]
-        ready: dict[str, list[int]] = {}
+    def _learned(self, stretches: list[str]) -> list[list[int]]:
+        """Ids of new stretches, compared with the library's answer."""
+        short = [k for k, s in enumerate(stretches) if len(s) <= SIDE_BY_SIDE]
+        found: list[list[int] | None] = [None] * len(stretches)
         for start in range(0, len(short), TOGETHER):
             part = short[start : start + TOGETHER]
-            ready.update(zip(part, self.agendas(part), strict=True))
-        found = [ready[s] if s in ready else self.agenda(s) for s in stretches]
+            for k, ids in zip(part, self.agendas([stretches[k] for k in part]), strict=True):
+                found[k] = ids
+        found = [self.agenda(s) if ids is None else ids for s, ids in zip(stretches, found, strict=True)]
         plain = [s[1:].replace(SPACE, " ") for s in stretches]
         for stretch, ids, theirs in zip(stretches, found, self.library.encode(plain, num_threads=1), strict=True):
             if ids != theirs and len(stretch) > 1:
                 raise ValueError(f"the sentencepiece library encodes {stretch!r} as {theirs}, not as {ids}")
-            self.known[stretch] = ids
+        return found
+
+    def encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a whole column back to back, as the library gives them without begin and end marks, and where each text's start."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
+        space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        data, bounds = utf8(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, nothing), nothing, space), texts, nothing))
+        begins = data == 32
+        begins[1:] &= data[:-1] != 32
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        self.known.time += 1
+        fresh = self.known.lacks(hashes)
+        if len(self.known.hashes) > REMEMBERED and fresh.any():
+            self.known.forget()
+            fresh = self.known.lacks(hashes)
+        if fresh.any():
+            spans = zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist(), strict=True)
+            raw = data.tobytes()
+            self.known.add(hashes[fresh], self._learned([raw[a:b].decode().replace(" ", SPACE) for a, b in spans]))
+        at, counts = (part[which] for part in self.known.look_up(hashes))
+        offsets = np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
+        return self.known.ids[_ranges(at, counts)], offsets
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of every text, as the library gives them without begin and end marks."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [STRETCH.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        fresh = set(chain.from_iterable(split)).difference(self.known)
-        if fresh:
-            self._learn(sorted(fresh))
-        return [list(chain.from_iterable(map(self.known.__getitem__, stretches))) for stretches in split]
+        """The ids of every text."""
+        ids, offsets = self.encoded(pa.array(texts, pa.string()))
+        return [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+
+    def decoded(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts of a column of ids that came from texts."""
+        starts, lengths, spelled = self.spelling
+        data = spelled[_ranges(starts[ids], lengths[ids])]
+        bounds = np.append(0, np.cumsum(lengths[ids]))[offsets]
+        kept = np.ones(len(data), bool)
+        kept[bounds[:-1][np.diff(bounds) > 0]] = False
+        bounds = np.append(0, np.cumsum(kept))[bounds]
+        return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[kept])).cast(pa.string())
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; the space that encoding puts before a text is taken off again."""
@@ -200,9 +275,9 @@ def encode_texts(documents: DataFrame, model: bytes, keep: list[str]) -> DataFra
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
             for piece in pieces(batch, "text"):
-                encoded = vocabulary.encode([text or "" for text in piece.column("text").to_pylist()])
-                decoded = [vocabulary.decode(ids) for ids in encoded]
-                columns = [*(piece.column(c) for c in keep), pa.array(encoded, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                ids, offsets = vocabulary.encoded(piece.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+                columns = [*(piece.column(c) for c in keep), lists, vocabulary.decoded(ids, offsets)]
                 yield pa.RecordBatch.from_arrays(columns, [*keep, "ids", "decoded"])
 
     schema = "".join(f"`{c}` {kind[c]}, " for c in keep) + "ids array<int>, decoded string"

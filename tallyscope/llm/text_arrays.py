@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
-_powers = np.ones(1, np.uint64)
-_inverse_powers = np.ones(1, np.uint64)
+#: Powers for texts up to this many bytes are kept for the next call.
+_KEPT = 1 << 21
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +60,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
+    steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+_kept_powers = cache(lambda: _powers(_KEPT))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, wherever it lies: differences of one running polynomial sum."""
-    global _powers, _inverse_powers
-    if len(_powers) < len(data) + 1:
-        size = len(data) + 1
-        steps = np.full(size, _BASE, np.uint64)
-        steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
-        steps[1:] = pow(_BASE, -1, 2**64)
-        _inverse_powers = np.multiply.accumulate(steps)
+    powers, inverse_powers = _kept_powers() if len(data) < _KEPT else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _inverse_powers[starts])
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse_powers[starts])
 
 
 def by_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tallyscope.llm import subwords
 from tallyscope.llm.subwords import Vocabulary, encode_texts, read_model
 
 TEXTS = [
@@ -37,6 +38,16 @@ def test_side_by_side_equals_one_agenda(model):
     assert vocabulary.agendas(words) == [vocabulary.agenda(word) for word in words]
 
 
+def test_forgetting_changes_no_ids(model, monkeypatch):
+    monkeypatch.setattr(subwords, "REMEMBERED", 50)
+    vocabulary = Vocabulary(model)
+    draw = random.Random(8)
+    for _ in range(8):
+        texts = [" ".join("".join(draw.choices("abcé", k=draw.randrange(1, 4))) for _ in range(30)) for _ in range(5)]
+        assert vocabulary.encode(texts) == vocabulary.library.encode(texts)
+    assert len(vocabulary.known.hashes) < 250
+
+
 def test_on_a_table(spark, model):
     documents = spark.createDataFrame([(k, t, "x") for k, t in enumerate([*TEXTS, None])], "doc_id bigint, text string, ids string")
     library = Vocabulary(model).library
