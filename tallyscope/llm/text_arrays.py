@@ -20,7 +20,12 @@ _KEPT = 1 << 21
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes back to back, and where each text starts (with the end last); null counts as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    return raw_bytes(column.cast(pa.large_string()))
+
+
+def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As `utf8`, for bytes of any kind."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or not len(column):
@@ -30,7 +35,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch cut into runs of whole rows of about `most_bytes` of text, so that working arrays stay small."""
-    _, bounds = utf8(batch.column(column))
+    _, bounds = raw_bytes(batch.column(column))
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(bounds, bounds[start] + most_bytes, "right")) - 1
