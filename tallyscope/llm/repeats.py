@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.llm.tables import saved
-from tallyscope.llm.text_arrays import pieces, raw_bytes, span_hashes
+from tallyscope.llm.text_arrays import pieces, raw_bytes, rolling_hashes, span_hashes
 from tallyscope.sources.tables import read_table
 
 #: Bytes of segments that share one index.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
+#: Text that is cut into segments at a time, little enough for the processor's cache.
+CUT_BYTES = 1 << 17
 #: Segments with one anchor that together are longer than this are cut again, by longer anchors.
 GROUP_BYTES = 1 << 20
+#: Places share a number with the hash of what stands there, by their last bits.
+_PLACE_BITS = 20
 _KEY = ["a", "b"]
 _KIND = ["anchor", "segment"]
 
@@ -42,17 +46,17 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, bounds: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Cuts texts into overlapping segments: (start, end, anchor hash, whether the anchor may occur twice).
+    """Cuts texts into overlapping segments: (start, end, anchor hash, whether the anchor occurs twice).
 
     Every string of ``length`` bytes lies in just one segment, whose anchor is
     the smallest hash of the string's own substrings of ``anchor`` bytes.
     """
     if len(data) < length:
-        return (*np.zeros((2, 0), np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))
-    width = length - anchor + 1
-    places = np.arange(len(data) - anchor + 1)
-    hashes = span_hashes(data, places, places + anchor)
-    lowest = _lowest(hashes, width)
+        return (*np.zeros((3, 0), np.int64), np.zeros(0, bool))
+    hashes = rolling_hashes(data, anchor) >> np.uint64(_PLACE_BITS + 1) << np.uint64(_PLACE_BITS)
+    places = np.arange(len(hashes)) & (1 << _PLACE_BITS) - 1
+    first = _lowest(hashes.view(np.int64) | places, length - anchor + 1)
+    lowest = first >> _PLACE_BITS
     # A string that runs on into the next text is none.
     real = np.zeros(len(lowest) + 1, np.int64)
     long_enough = np.diff(bounds) >= length
@@ -63,22 +67,17 @@ def segments(data: np.ndarray, bounds: np.ndarray, length: int, anchor: int) ->
     changes[bounds[:-1][bounds[:-1] < len(changes)]] = True
     begins = np.flatnonzero(real & (changes | np.append(True, ~real[:-1])))
     lasts = np.flatnonzero(real & np.append(changes[1:] | ~real[1:], True))
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    twice = np.empty(len(begins), bool)
-    for at in range(0, len(begins), 4096):
-        first, last = begins[at : at + 4096], lasts[at : at + 4096]
-        twice[at : at + 4096] = first + windows[first].argmin(axis=1) != last + width - 1 - windows[last][:, ::-1].argmin(axis=1)
-    return begins, lasts + length, lowest[begins], twice
+    return begins, lasts + length, lowest[begins], first[begins] != first[lasts]
 
 
 class RunIndex:
     """The Burrows-Wheeler transform of several texts as runs, with samples where runs meet.
 
     ``heads`` and ``tails`` are the places in the text of the first suffix of each run and of the last suffix of the run
-    before it; ``agree`` says how many bytes the two have in common.
+    before it; ``agree`` says how many bytes the two have in common.  A text may stand for ``several`` equal ones.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, several: np.ndarray) -> None:
         n_texts = len(bounds) - 1
         # Each text ends in a symbol of its own, so that no match runs on into the next.
         ends = bounds[1:] + np.arange(n_texts)
@@ -94,18 +93,26 @@ class RunIndex:
         self.heads, self.tails = order[meet], order[meet - 1]
         self.agree = self._agreement(ranks, self.heads, self.tails)
         self.size = len(symbols)
+        self.starts = bounds[:-1] + np.arange(n_texts)
+        self.whole = self.starts[several], ends[several]
 
     @staticmethod
     def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
         """Suffixes in order, and the ranks of strings of each length 1, 2, 4, ... that it took to sort them."""
         size = len(symbols)
         rank, reach, ranks = symbols, 1, [(1, symbols.astype(np.int32))]
+        bits = (size + 256).bit_length()
+        places = np.arange(size)
         while True:
             behind = np.zeros(size, np.int64)
             behind[: max(size - reach, 0)] = rank[reach:] + 1
-            keys = rank << 32 | behind
-            order = np.argsort(keys)
-            keys = keys[order]
+            keys = rank << bits | behind
+            if 3 * bits < 64:
+                keys = np.sort(keys << bits | places)
+                order, keys = keys & (1 << bits) - 1, keys >> bits
+            else:
+                order = np.argsort(keys)
+                keys = keys[order]
             fresh = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
             if fresh[-1] == size - 1:
                 return order, ranks
@@ -134,6 +141,8 @@ class RunIndex:
         reach = np.zeros(self.size, np.int64)
         for places in (self.heads, self.tails):
             np.maximum.at(reach, places, places + self.agree)
+        starts, ends = self.whole
+        reach[starts] = np.maximum(reach[starts], ends)
         places = np.arange(self.size)
         return np.maximum(np.maximum.accumulate(reach) - places, 0)
 
@@ -151,14 +160,14 @@ def _marks(texts: DataFrame, length: int, anchor: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", CUT_BYTES):
                 data, bounds = raw_bytes(piece.column("text"))
                 starts, ends, anchors, twice = segments(data, bounds, length, anchor)
                 owner = np.searchsorted(bounds, starts, "right") - 1
                 hashes = span_hashes(data, starts, ends)
                 columns = [piece.column(c).take(pa.array(owner)) for c in (*_KEY, "n")]
                 numbers = [pa.array((starts - bounds[owner]).astype(np.int32)), pa.array((ends - starts).astype(np.int32))]
-                found = [*columns, *numbers, pa.array(anchors.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(twice)]
+                found = [*columns, *numbers, pa.array(anchors), pa.array(hashes.view(np.int64)), pa.array(twice)]
                 yield pa.RecordBatch.from_arrays(found, [*_KEY, "n", "at", "size", *_KIND, "twice"])
 
     return texts.mapInArrow(run, "a bigint, b bigint, n bigint, at int, size int, anchor bigint, segment bigint, twice boolean")
@@ -189,17 +198,11 @@ def _indexed(together: DataFrame, length: int) -> DataFrame:
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        copies = 1 + (rows.column("n").to_numpy() > 1)
-        which = np.repeat(np.arange(len(rows)), copies)
-        data, bounds = raw_bytes(rows.column("text").take(pa.array(which)).combine_chunks())
-        starts, ends = RunIndex(data, bounds).repeats(length)
-        begins = bounds[:-1] + np.arange(len(which))
-        owner = np.searchsorted(begins, starts, "right") - 1
-        # Both copies of a segment give the same spans.
-        first = np.append(True, which[1:] != which[:-1])[owner]
-        starts, ends, owner = starts[first], ends[first], owner[first]
-        kind = [rows.column(c).take(pa.array(which[owner])).combine_chunks() for c in _KIND]
-        spans = [pa.array((place - begins[owner]).astype(np.int32)) for place in (starts, ends)]
+        index = RunIndex(*raw_bytes(rows.column("text").combine_chunks()), rows.column("n").to_numpy() > 1)
+        starts, ends = index.repeats(length)
+        owner = np.searchsorted(index.starts, starts, "right") - 1
+        kind = [rows.column(c).take(pa.array(owner)).combine_chunks() for c in _KIND]
+        spans = [pa.array((place - index.starts[owner]).astype(np.int32)) for place in (starts, ends)]
         return pa.RecordBatch.from_arrays([*kind, *spans], [*_KIND, "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,20 +227,22 @@ def _indexed(together: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(run, "anchor bigint, segment bigint, start int, end int")
 
 
-def _repeats(texts: DataFrame, length: int, step: int = 1) -> DataFrame:
+def _repeats(texts: DataFrame, length: int, step: int = 0) -> DataFrame:
     """``a``, ``b``, ``start`` and ``end`` of repeats; spans of one text may touch or overlap.
 
-    ``texts`` has two numbers that name each text, its bytes, and ``n``, how many such texts there are.  Anchors have half
-    of the wanted length.  Where too many segments share one, anchors grow, at last to the whole length; then all segments
+    ``texts`` has two numbers that name each text, its bytes, and ``n``, how many such texts there are.  Anchors have a
+    quarter of the wanted length.  Where too many segments share one, anchors grow, at last to the whole length; then all segments
     with one anchor are equal.
     """
-    anchor = length - (length >> step)
-    marks = saved(_marks(texts, length, anchor), "repeats")
+    anchor = length - (3 * length // 4 >> step)
+    cut = saved(_marks(texts, length, anchor), "repeats")
+    again = cut.groupBy("anchor").agg(F.sum("n").alias("all"), F.bool_or("twice").alias("any")).where("all > 1 OR any").select("anchor")
+    marks = saved(cut.join(again, "anchor").drop("twice"), "repeats")
     place = F.min(F.struct(*_KEY, "at")).alias("place")
-    kinds = marks.groupBy(*_KIND).agg(F.sum("n").alias("n"), F.max("size").alias("size"), F.bool_or("twice").alias("twice"), place)
-    groups = kinds.groupBy("anchor").agg(F.sum("n").alias("all"), F.bool_or("twice").alias("any"), F.sum("size").alias("bytes"))
-    large = (F.col("bytes") > GROUP_BYTES) & F.lit(anchor < length)
-    repeated = kinds.join(groups.where("all > 1 OR any").select("anchor", large.alias("large")), "anchor")
+    kinds = marks.groupBy(*_KIND).agg(F.sum("n").alias("n"), F.max("size").alias("size"), place)
+    large = (F.sum("size") > GROUP_BYTES) & F.lit(anchor < length)
+    repeated = kinds.join(marks.select(*_KIND, "size").distinct().groupBy("anchor").agg(large.alias("large")).where("large"), "anchor", "left")
+    repeated = repeated.withColumn("large", F.coalesce("large", F.lit(False)))
     together = saved(_with_bytes(repeated, texts), "repeats")
     spans = _indexed(together.where("NOT large"), length)
     crowded = together.where("large")

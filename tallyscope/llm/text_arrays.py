@@ -83,6 +83,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverse_powers[starts])
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every span of ``width`` bytes, as from `span_hashes`."""
+    powers, inverse_powers = _kept_powers() if len(data) < _KEPT else _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * inverse_powers[: len(data) - width + 1])
+
+
 def by_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for mapInArrow that applies `work` to every batch."""
 

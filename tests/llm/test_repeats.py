@@ -71,7 +71,7 @@ def test_matching_statistics():
         rest = texts[k][i:]
         return max(n for n in range(len(rest) + 1) if n == 0 or any(texts[m][j:].startswith(rest[:n]) for m, j in starts if (m, j) != (k, i)))
 
-    assert RunIndex(data, bounds).matching_statistics().tolist() == [longest(k, i) for k, i in starts]
+    assert RunIndex(data, bounds, np.zeros(3, bool)).matching_statistics().tolist() == [longest(k, i) for k, i in starts]
 
 
 def test_equal_strings_share_an_anchor():
