@@ -75,9 +75,10 @@ class RunIndex:
 
     ``heads`` and ``tails`` are the places in the text of the first suffix of each run and of the last suffix of the run
     before it; ``agree`` says how many bytes the two have in common.  A text may stand for ``several`` equal ones.
+    Places that agree in fewer than ``least`` bytes are not kept.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, several: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, several: np.ndarray, least: int = 1) -> None:
         n_texts = len(bounds) - 1
         # Each text ends in a symbol of its own, so that no match runs on into the next.
         ends = bounds[1:] + np.arange(n_texts)
@@ -90,36 +91,51 @@ class RunIndex:
         last = symbols[order - 1]
         meet = np.flatnonzero(last[1:] != last[:-1]) + 1
         self.symbols, self.rows = last[np.append(0, meet)], np.append(0, meet)
-        self.heads, self.tails = order[meet], order[meet - 1]
-        self.agree = self._agreement(ranks, self.heads, self.tails)
+        heads, tails = order[meet], order[meet - 1]
+        # Most pairs part early, which the ranks of shorter strings tell at once.
+        _, rank = [pair for pair in ranks if pair[0] <= least][-1]
+        alike = rank[heads] == rank[tails]
+        heads, tails = heads[alike], tails[alike]
+        agree = self._agreement(ranks, heads, tails)
+        self.heads, self.tails, self.agree = heads[agree >= least], tails[agree >= least], agree[agree >= least]
         self.size = len(symbols)
         self.starts = bounds[:-1] + np.arange(n_texts)
         self.whole = self.starts[several], ends[several]
 
     @staticmethod
-    def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-        """Suffixes in order, and the ranks of strings of each length 1, 2, 4, ... that it took to sort them."""
-        size = len(symbols)
-        rank, reach, ranks = symbols, 1, [(1, symbols.astype(np.int32))]
-        bits = (size + 256).bit_length()
-        places = np.arange(size)
-        while True:
+    def _ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places in order of their keys, which have so many bits, and each place's rank; equal keys share one."""
+        size = len(keys)
+        own = size.bit_length()
+        if bits + own < 64:
+            keys = np.sort(keys << own | np.arange(size))
+            order, keys = keys & (1 << own) - 1, keys >> own
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
+        rank = np.empty(size, np.int64)
+        rank[order] = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
+        return order, rank
+
+    @classmethod
+    def _sorted_suffixes(cls, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+        """Suffixes in order, and numbers that tell strings of each length 1, 2, 4, ... apart."""
+        size, width = len(symbols), int(symbols.max()).bit_length()
+        two = symbols << width | np.append(symbols[1:], 0)
+        if 4 * width + size.bit_length() < 64:
+            order, rank = cls._ranked(two << 2 * width | np.append(two[2:], [0, 0])[:size], 4 * width)
+            reach, names = 4, [(1, symbols), (2, two), (4, rank)]
+        else:
+            order, rank = cls._ranked(two, 2 * width)
+            reach, names = 2, [(1, symbols), (2, rank)]
+        bits = size.bit_length()
+        while rank[order[-1]] < size - 1:
             behind = np.zeros(size, np.int64)
             behind[: max(size - reach, 0)] = rank[reach:] + 1
-            keys = rank << bits | behind
-            if 3 * bits < 64:
-                keys = np.sort(keys << bits | places)
-                order, keys = keys & (1 << bits) - 1, keys >> bits
-            else:
-                order = np.argsort(keys)
-                keys = keys[order]
-            fresh = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
-            if fresh[-1] == size - 1:
-                return order, ranks
-            rank = np.empty(size, np.int64)
-            rank[order] = fresh
+            order, rank = cls._ranked(rank << bits | behind, 2 * bits)
             reach *= 2
-            ranks.append((reach, rank.astype(np.int32)))
+            names.append((reach, rank))
+        return order, [(reach, name.astype(np.int32)) for reach, name in names]
 
     @staticmethod
     def _agreement(ranks: list[tuple[int, np.ndarray]], one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -134,7 +150,7 @@ class RunIndex:
         return common
 
     def matching_statistics(self) -> np.ndarray:
-        """For each place, the length of the longest string that starts there and somewhere else too.
+        """For each place, the length of the longest string that starts there and somewhere else too; 0 if below ``least``.
 
         From one place to the next a match only loses its first byte, unless a run ends there.
         """
@@ -198,7 +214,7 @@ def _indexed(together: DataFrame, length: int) -> DataFrame:
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        index = RunIndex(*raw_bytes(rows.column("text").combine_chunks()), rows.column("n").to_numpy() > 1)
+        index = RunIndex(*raw_bytes(rows.column("text").combine_chunks()), rows.column("n").to_numpy() > 1, length)
         starts, ends = index.repeats(length)
         owner = np.searchsorted(index.starts, starts, "right") - 1
         kind = [rows.column(c).take(pa.array(owner)).combine_chunks() for c in _KIND]
