@@ -3,8 +3,8 @@
 A text is a row of symbols, at first its characters.  An agenda holds all
 adjacent pairs that join to a piece of the vocabulary, ordered by the piece's
 score and then by place; the first pair is joined, its neighbours enter the
-agenda, and so on until it is empty.  No piece holds a space after another
-character, so the stretches between such places are encoded on their own and
+agenda, and so on until it is empty.  Text is cut where no piece of the vocabulary could
+span two neighbouring bytes; the stretches between are encoded on their own and
 remembered by hash.  New stretches of a batch run through their agendas side by
 side in numpy.  Each is checked against the sentencepiece library.
 """
@@ -28,8 +28,8 @@ from tallyscope.sources.tables import read_table
 SPACE = "▁"
 #: Longer stretches run through an agenda of their own.
 SIDE_BY_SIDE = 64
-#: Stretches that run side by side, few enough for the processor's cache.
-TOGETHER = 4096
+#: Stretches that run side by side.
+TOGETHER = 12_000
 #: Remembered stretches in one worker; past that, the half met longest ago is forgotten.
 REMEMBERED = 200_000
 _NEVER = np.int64(1) << 62
@@ -112,6 +112,17 @@ class Vocabulary:
         lengths = np.array([len(spelling) for spelling in self.spelled])
         self.spelling = np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(self.spelled), np.uint8)
         self.known = Remembered()
+        self.spanned = self._spanned_bytes()
+
+    def _spanned_bytes(self) -> np.ndarray:
+        """Which bytes may follow each other inside a stretch: those that do in some piece, and the later bytes of a character."""
+        spanned = np.zeros((256, 256), bool)
+        spanned[:, 0x80:0xC0] = True
+        for name in self.ids:
+            spelling = np.frombuffer(name.replace(SPACE, " ").encode(), np.uint8)
+            spanned[spelling[:-1], spelling[1:]] = True
+        # A line feed keeps apart what the library is asked about, so it must join to nothing.
+        return spanned if not (spanned[10, :0x80].any() or spanned[:, 10].any()) else np.ones((256, 256), bool)
 
     def _as_ids(self, parts: list[str]) -> list[int]:
         """Ids of symbols; one that is no piece is spelled in bytes."""
@@ -200,9 +211,13 @@ class Vocabulary:
             for k, ids in zip(part, self.agendas([stretches[k] for k in part]), strict=True):
                 found[k] = ids
         found = [self.agenda(s) if ids is None else ids for s, ids in zip(stretches, found, strict=True)]
-        plain = [s[1:].replace(SPACE, " ") for s in stretches]
+        # The library puts a space before a text; a line feed after it leaves the stretch as it is.
+        apart = self.library.encode("\n")
+        plain = [s[1:].replace(SPACE, " ") if s[0] == SPACE else "\n" + s.replace(SPACE, " ") for s in stretches]
         for stretch, ids, theirs in zip(stretches, found, self.library.encode(plain, num_threads=1), strict=True):
-            if ids != theirs and len(stretch) > 1:
+            if stretch[0] != SPACE:
+                theirs = theirs[len(apart) :]
+            if ids != theirs and stretch != SPACE:
                 raise ValueError(f"the sentencepiece library encodes {stretch!r} as {theirs}, not as {ids}")
         return found
 
@@ -213,6 +228,7 @@ class Vocabulary:
         data, bounds = utf8(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, nothing), nothing, space), texts, nothing))
         begins = data == 32
         begins[1:] &= data[:-1] != 32
+        begins[1:] |= ~self.spanned[data[:-1], data[1:]]
         begins[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))[: len(starts)]
