@@ -7,7 +7,9 @@ passages go, secrets are masked, and what is left is encoded for training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.llm.decontamination import find_benchmark_text
@@ -18,10 +20,21 @@ from tallyscope.llm.subwords import encode_texts, read_model
 from tallyscope.llm.tables import saved
 from tallyscope.sources.tables import read_table
 
+#: A word: letters, digits and all characters beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+#: Benchmark passages have at least this many words; shorter items are too common to tell anything.
+PASSAGE_WORDS = 10
 #: A document stays if its likeliest language has at least this probability.
 LEAST_SCORE = 0.4
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame, list[str]], DataFrame], stays: Column) -> DataFrame:
+    """The documents for which ``stays`` holds, a condition on the columns that ``judge`` adds, whatever the documents' own are called."""
+    names = {c: c if c in ("doc_id", "text") else f"own_{c}" for c in docs.columns}
+    judged = judge(docs.withColumnsRenamed(names), list(names.values()))
+    return judged.where(stays).select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and those that resemble no language of the labelled documents.
 
@@ -30,8 +43,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)
+    return _judged(docs, lambda texts, keep: identify_languages(texts, model, keep), known)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +53,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten consecutive words of a benchmark item."""
-    found = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"), docs.columns)
-    return found.where(F.size("spans") == 0).select(*docs.columns)
+    """Drops documents that hold ten consecutive words of a benchmark item; items of fewer words are not looked for."""
+    passages = read_table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= PASSAGE_WORDS)
+    return _judged(docs, lambda texts, keep: find_benchmark_text(texts, passages, keep, PASSAGE_WORDS), F.size("spans") == 0)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
