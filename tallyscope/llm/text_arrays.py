@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,6 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
-#: Powers for texts up to this many bytes are kept for the next call.
-_KEPT = 1 << 21
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +31,7 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The batch cut into runs of whole rows of about `most_bytes` of text, so that working arrays stay small."""
     _, bounds = raw_bytes(batch.column(column))
     start = 0
@@ -65,19 +63,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse."""
-    steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse for 2 ** bits bytes; those last used stay."""
+    steps = np.full((2, 1 << bits), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
     steps[:, 0] = 1
     return tuple(np.multiply.accumulate(steps, axis=1))
 
 
-_kept_powers = cache(lambda: _powers(_KEPT))
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, wherever it lies: differences of one running polynomial sum."""
-    powers, inverse_powers = _kept_powers() if len(data) < _KEPT else _powers(len(data) + 1)
+    powers, inverse_powers = _powers(max(len(data).bit_length(), 18))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse_powers[starts])
@@ -85,7 +81,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """The hash of every span of ``width`` bytes, as from `span_hashes`."""
-    powers, inverse_powers = _kept_powers() if len(data) < _KEPT else _powers(len(data) + 1)
+    powers, inverse_powers = _powers(max(len(data).bit_length(), 18))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
     return mixed((sums[width:] - sums[:-width]) * inverse_powers[: len(data) - width + 1])
