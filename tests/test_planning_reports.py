@@ -7,7 +7,7 @@ from tallyscope.functions.measures import MEASURES
 from tallyscope.operators.running import running_sum
 from tallyscope.operators.subtotals import SUBTOTALS, with_recoveries
 from tallyscope.plans import corrections, history, recoding, recovery, representation, zones
-from tallyscope.plans.composition import ORIGIN_GROUPS, diversity_report
+from tallyscope.plans.composition import CATEGORY_GROUPS, ORIGIN_GROUPS, diversity_report, growth_decomposition
 from tallyscope.plans.report_pack import report_pack
 from tallyscope.sources.csv_files import period_folder, write_by_period
 from tallyscope.sources.reports import latest_version, read_csv_report, write_csv_report
@@ -170,3 +170,23 @@ def test_readers_see_only_the_newest_complete_report(spark, tmp_path):
     assert latest_version(spark, folder).endswith("v000002")
     write_csv_report(spark.range(9, 10), folder)
     assert [r.id for r in read_csv_report(spark, folder).collect()] == ["9"]
+
+
+def test_growth_splits_into_three_parts(spark, tmp_path):
+    def record(period, area, *counts):
+        return (period, area, "1", *counts, *["0"] * (7 - len(counts)))
+
+    rows = [
+        record(2000, "AA", "100", "50"), record(2010, "AA", "150", "40"),
+        record(2000, "BB", "100", None), record(2010, "BB", " 90 ", "-7"), record(2010, "BB", "0.5", "60"),
+        record(2000, "CC", "1000"), record(2020, "CC", "5"), record(2000, None, "9"), record(2010, None, "9"),
+        record(2020, "AA"), record(2000, "ZZ"), record(2010, "ZZ", "0", "0", "10"),
+    ]
+    write_records(spark, tmp_path, rows, CATEGORY_GROUPS)
+    # 2000 to 2010, areas AA, BB and ZZ: the groups go from 200, 50 and 0 to 240.5, 100 and 10, all from 250 to 350.5.
+    assert rows_of(growth_decomposition(spark, str(tmp_path))) == [
+        (2000, 2010, "AA", 40.0, 60.3, 10.0, -30.3),
+        (2000, 2010, "BB", 50.5, 40.2, -20.0, 30.3),
+        (2000, 2010, "ZZ", 10.0, 0.0, 0.0, 10.0),
+        (2010, 2020, "AA", -190.0, -190.0, 0.0, 0.0),
+    ]
