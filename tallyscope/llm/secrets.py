@@ -109,7 +109,8 @@ def _demand(items: list) -> Query:
     def close() -> None:
         if run:
             strings = _strings(run)
-            parts.append(_any_of([_all_of([s[k : k + 3] for k in range(len(s) - 2)]) for s in sorted(strings)]))
+            # The index holds bytes, so letters beyond ASCII demand nothing.
+            parts.append(_any_of([_all_of([s[k : k + 3] for k in range(len(s) - 2) if s[k : k + 3].isascii()]) for s in sorted(strings)]))
             run.clear()
 
     for item in items:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from tallyscope.llm.secrets import RULES, find_secrets, mask_secrets, trigram_query
+from tallyscope.llm.secrets import RULES, Rule, find_secrets, mask_secrets, trigram_query
 
 
 def invented_texts():
@@ -66,3 +66,11 @@ def test_private_keys_are_masked_whole(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     clean = [r.text for r in mask_secrets(documents).orderBy("doc_id").collect()]
     assert clean == ["Before.\n[secret]\n\nAfter it, more text."] * len(keys) + ["[secret]\n[secret]\nBoth.", "[secret]", "A heading is [secret] and no more."]
+
+
+def test_rules_with_letters_beyond_ascii(spark):
+    # The keys are made up for this test.
+    documents = spark.createDataFrame([(1, "voici la clé-1234"), (2, "passwörter: 5678"), (3, "cle-1234")], "doc_id bigint, text string")
+    rules = (Rule("clé", r"clé-[0-9]{4}"), Rule("wörter", r"passwörter: [0-9]{4}"))
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in find_secrets(documents, ["doc_id"], rules).collect()}
+    assert found == {1: [("clé", 9, 17)], 2: [("wörter", 0, 16)], 3: []}
