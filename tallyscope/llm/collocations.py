@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,11 @@ ENDS_PIECE = np.array([b in b".,;:!?" or 10 <= b <= 13 for b in range(256)])
 #: Words are runs of anything but these, spaces and tabs.
 IN_WORD = ~ENDS_PIECE & np.array([b not in (32, 9) for b in range(256)])
 #: Text in one shard.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
+#: Text hashed at a time: hashing takes some 30 times the memory of its text.
+HASHED_BYTES = 1 << 18
+#: Counted phrases handed back at a time.
+ROWS_AT_ONCE = 1 << 16
 #: Rows of 64 bits in a sieve (8 MB).  Past tens of millions of frequent phrases it lets more through; results stay the same.
 SIEVE_ROWS = 1 << 20
 _WHOLE = "decimal(38,0)"
@@ -154,7 +159,14 @@ class Words:
         self.names = coded.dictionary
         self.language = coded.indices.to_numpy().astype(np.int64)[self.owner]
         salts = np.array([zlib.crc32(name.encode()) for name in self.names.to_pylist()], np.uint64)
-        self.hashes = mixed(span_hashes(self.data, self.starts, self.ends) + salts[self.language])
+        cuts = np.unique(np.append(np.searchsorted(self.starts, np.arange(0, len(self.data), HASHED_BYTES)), len(self.starts))).tolist()
+        hashed = [self._hashed(*part) for part in pairwise(cuts)]
+        self.hashes = mixed(np.concatenate([np.zeros(0, np.uint64), *hashed]) + salts[self.language])
+
+    def _hashed(self, first: int, end: int) -> np.ndarray:
+        """Hashes of a run of words, from their own stretch of text."""
+        start = self.starts[first]
+        return span_hashes(self.data[start : self.ends[end - 1]], self.starts[first:end] - start, self.ends[first:end] - start)
 
     def numbered(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number, from 0, and for each number a word that has it."""
@@ -166,8 +178,9 @@ class Words:
 
     def breaks(self) -> np.ndarray:
         """Words that begin a piece, the first one left out."""
-        ended = np.append(0, np.cumsum(ENDS_PIECE[self.data]))
-        return np.flatnonzero((ended[self.starts[1:]] > ended[self.ends[:-1]]) | (self.owner[1:] != self.owner[:-1])) + 1
+        ended = np.flatnonzero(ENDS_PIECE[self.data])
+        between = np.searchsorted(ended, self.starts[1:]) > np.searchsorted(ended, self.ends[:-1])
+        return np.flatnonzero(between | (self.owner[1:] != self.owner[:-1])) + 1
 
 
 def _table(languages: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
@@ -219,7 +232,8 @@ def phrase_counts(documents: DataFrame, least: int = 10) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], sieves: tuple = tuple(shared)) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard in pieces(batch, "text", SHARD_BYTES):
-                    yield from _count_phrases(shard, [Sieve(s.value) for s in sieves]) if sieves else _count_words(shard)
+                    for found in _count_phrases(shard, [Sieve(s.value) for s in sieves]) if sieves else _count_words(shard):
+                        yield from (found.slice(at, ROWS_AT_ONCE) for at in range(0, found.num_rows, ROWS_AT_ONCE))
 
         counted = texts.mapInArrow(run, "lang string, phrase string, found bigint").groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
         kept = counted.where((F.col("found") >= least) | (F.col("phrase") == ""))

@@ -1,12 +1,14 @@
 """Collocations against plain counting."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallyscope.llm.collocations import TwoWayIndex, collocations, phrase_counts
+from tallyscope.llm.collocations import SHARD_BYTES, TwoWayIndex, Words, collocations, phrase_counts
 
 
 def counted(rows):
@@ -57,6 +59,16 @@ def test_counts_and_collocations(spark):
         assert got == expected(rows, least, covered, first)
 
 
+def test_words_of_a_full_shard_take_little_memory():
+    text = "made-up words, again. " * (SHARD_BYTES // 22)
+    tracemalloc.start()
+    words = Words(pa.array([text]), pa.array(["en"]))
+    breaks = words.breaks()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(words.hashes)) == 3
+    assert len(breaks) == 2 * (SHARD_BYTES // 22) - 1
+    assert peak < 30 * SHARD_BYTES
 
 
 def test_no_documents(spark):
