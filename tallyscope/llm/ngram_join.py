@@ -4,9 +4,9 @@ A document is the set of its distinct runs of ``words`` consecutive words.
 Two documents link when their sets have a Jaccard similarity of at least
 ``percent`` per cent.  The join is exact and runs in three steps:
 
-1. Narrowing.  Sets are read in the order of their hashes.  Linked sets must
-   share a known number of the first entries, so documents whose first entries
-   occur nowhere else drop out, and the others meet on their rarest ones.
+1. Narrowing.  The range of hashes is cut into more parts than linked sets can
+   have differences, so linked sets are equal within a part.  Sets meet on equal
+   parts of several shingles each; a phrase in common does not bring them together.
 2. Families.  Documents that meet form families; a large family is dealt out
    in blocks, so that no task holds more than two blocks.
 3. T-occurrence search.  Each block has an inverted index.  A document's short
@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
-from math import log2
+from math import ceil, exp, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.llm.tables import components, saved
@@ -81,54 +82,76 @@ def _as_lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
 
 
-def _with_sets(documents: DataFrame, keys: str, words: int, first_only: Column | None) -> DataFrame:
-    """Adds ``set_id``, ``n_shingles`` and ``shingles`` to the key columns of documents (with ``text``)."""
+@lru_cache(maxsize=4096)
+def _cuts(size: int, percent: int) -> tuple[tuple[int, int, np.ndarray], ...]:
+    """How sets of this size are cut into parts: for each way, its number, the empty parts it allows for and the cuts.
+
+    Sizes fall into bands, so that linked sets lie in one band or in two
+    neighbouring ones.  Every two neighbouring bands have a way of their own,
+    with one part more than linked sets from them can have differences, and
+    some more for parts that hold no shingle.
+    """
+    bounds = [0, 1]
+    while bounds[-1] <= size:
+        bounds.append(100 * bounds[-1] // percent + 1)
+    band = len(bounds) - 2
+    bounds.append(100 * bounds[-1] // percent + 1)
+    ways = []
+    for way in (band - 1, band):
+        differences = (bounds[way + 1] + bounds[way + 2] - 2) * (100 - percent) // (100 + percent)
+        if differences > 0:
+            empty = (differences + 1) * exp(-bounds[way] / (differences + 1))
+            allowed = ceil(empty + 4 * sqrt(empty))
+            parts = differences + 1 + allowed
+            ways.append((way, allowed, np.array([(k << 64) // parts - (1 << 63) for k in range(1, parts)], np.int64)))
+    return tuple(ways)
+
+
+def marks(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a sorted set; two different sets that link have one in common.
+
+    A set with more empty parts than allowed for may equal a linked one in
+    those only.  It adds its first shingles, of which linked sets share one.
+    """
+    found = [np.zeros(0, np.int64)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles.view(np.uint64)), dtype=np.uint64)])
+    sparse = False
+    for way, allowed, cuts in _cuts(len(shingles), percent):
+        ends = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
+        filled = np.flatnonzero(np.diff(ends))
+        sparse |= len(ends) - 1 - len(filled) > allowed
+        place = mixed(filled.astype(np.uint64) + np.uint64(way << 32))
+        found.append(mixed(sums[ends[filled + 1]] - sums[ends[filled]] + place).view(np.int64))
+    if sparse:
+        found.append(shingles[: len(shingles) + percent * -len(shingles) // 100 + 1])
+    return np.concatenate(found)
+
+
+def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None = None) -> DataFrame:
+    """Adds ``set_id``, ``n_shingles`` and ``shingles`` to the key columns of documents (with ``text``).
+
+    With ``percent``, the set's ``marks`` take the place of ``shingles``.
+    """
     names = [c for c in documents.columns if c != "text"]
+    content = "shingles" if percent is None else "marks"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = list(shingle_sets(piece, words))
                 columns = [piece.column(name) for name in names]
-                columns += [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), _as_lists(sets)]
-                yield pa.RecordBatch.from_arrays(columns, [*names, "set_id", "n_shingles", "shingles"])
-
-    found = documents.mapInArrow(run, f"{keys}, set_id bigint, n_shingles bigint, shingles array<bigint>")
-    return found if first_only is None else found.withColumn("shingles", F.slice("shingles", F.lit(1), first_only.cast("int")))
+                columns += [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
+                columns.append(_as_lists(sets if percent is None else [marks(s, percent) for s in sets]))
+                yield pa.RecordBatch.from_arrays(columns, [*names, "set_id", "n_shingles", content])
 
+    return documents.mapInArrow(run, f"{keys}, set_id bigint, n_shingles bigint, {content} array<bigint>")
 
-def _least_overlap(size: Column, percent: int) -> Column:
-    """The fewest shingles that a set of this size shares with any set it links with."""
-    return F.ceil(size * percent / F.lit(100))
 
-
-def _surplus(size: Column) -> Column:
-    """How many of the first entries linked sets must share; more entries are read for more of them."""
-    return F.floor(size / 10) + 1
-
-
-def _meeting_points(sets: DataFrame, percent: int, job: str) -> DataFrame:
-    """Pairs (a, b) of set ids that connect all sets which may link, through the rarest shingles they share."""
-    entries = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = (
-        entries.groupBy("shingle")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("held_by"))
-        .where("low < high")
-        .select("shingle", "held_by")
-    )
-    size = F.col("n_shingles")
-    kept = F.size("held") - _surplus(_least_overlap(size, percent)) + 1
-    rarest = (
-        entries.join(shared, "shingle")
-        .groupBy("set_id", "n_shingles")
-        .agg(F.sort_array(F.collect_set(F.struct("held_by", "shingle"))).alias("held"))
-        .where(kept > 0)
-        .select("set_id", F.explode(F.slice("held", F.lit(1), kept.cast("int"))).alias("entry"))
-        .select("set_id", F.col("entry.shingle").alias("shingle"))
-    )
-    rarest = saved(rarest, job)
-    hubs = rarest.groupBy("shingle").agg(F.min("set_id").alias("hub"))
-    return rarest.join(hubs, "shingle").where("set_id <> hub").selectExpr("set_id AS a", "hub AS b").distinct()
+def _meeting_points(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of set ids that connect all sets which may link, through the marks they share."""
+    held = sets.select("set_id", F.explode("marks").alias("mark"))
+    shared = held.groupBy("mark").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("high")).where("hub < high").select("mark", "hub")
+    return held.join(shared, "mark").where("set_id <> hub").selectExpr("set_id AS a", "hub AS b").distinct()
 
 
 def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, group: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -206,11 +229,9 @@ def _texts_of(keyed: DataFrame, members: DataFrame) -> DataFrame:
 
 def _classified(documents: DataFrame, words: int, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Every row of documents with its set (``doc_id``, ``row_key``, ``set_id``, ``n_shingles``), and the ``root`` of each set's class."""
-    size = F.col("n_shingles")
-    first_entries = F.least(size, size - _least_overlap(size, percent) + _surplus(size))
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    sets = saved(_with_sets(keyed, "doc_id bigint, row_key bigint", words, first_entries), "ngram-sets")
-    families = components(_meeting_points(sets.where("set_id IS NOT NULL"), percent, "ngram-entries"), "ngram-families")
+    sets = saved(_with_sets(keyed, "doc_id bigint, row_key bigint", words, percent), "ngram-sets")
+    families = components(_meeting_points(sets.where("set_id IS NOT NULL")), "ngram-families")
 
     members = (
         sets.groupBy("set_id", "n_shingles").agg(F.min("row_key").alias("row_key"))
@@ -220,7 +241,7 @@ def _classified(documents: DataFrame, words: int, percent: int, block_shingles:
     blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     placed = members.join(blocks, "family").selectExpr("row_key", "family", "blocks", "cast(pmod(xxhash64(set_id), blocks) AS int) AS block")
     links = (
-        _with_sets(_texts_of(keyed, placed), "row_key bigint, family bigint, blocks int, block int", words, None)
+        _with_sets(_texts_of(keyed, placed), "row_key bigint, family bigint, blocks int, block int", words)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "set_id", "shingles")
         .selectExpr("family", "left", "right", "block = left AS on_left", "block = right AS on_right", "set_id", "shingles")
@@ -229,7 +250,7 @@ def _classified(documents: DataFrame, words: int, percent: int, block_shingles:
     )
     joined = components(links, "ngram-links").withColumnsRenamed({"node": "set_id"})
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("own")).join(joined, "set_id", "left")
-    return sets.drop("shingles"), saved(classes.withColumn("root", F.coalesce("root", "set_id")), "ngram-classes")
+    return sets.drop("marks"), saved(classes.withColumn("root", F.coalesce("root", "set_id")), "ngram-classes")
 
 
 def similarity_classes(documents: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:

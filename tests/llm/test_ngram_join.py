@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tallyscope.llm.ngram_join import one_of_each_class, search, shingle_sets, similarity_classes
+from tallyscope.llm.ngram_join import _meeting_points, _with_sets, marks, one_of_each_class, search, shingle_sets, similarity_classes
 
 
 def brute_force(rows, words, percent):
@@ -88,3 +88,28 @@ def test_one_document_of_each_class_stays(spark):
     documents = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id bigint, text string, row_key bigint")
     kept = sorted(r.doc_id for r in one_of_each_class(documents, words=3, percent=90).collect())
     assert kept == sorted({doc_id for doc_id, size, least in brute_force(rows, 3, 90) if size == 0 or doc_id == least})
+
+
+def test_linked_sets_share_a_mark():
+    draw = np.random.default_rng(3)
+    for percent in (50, 80, 90, 97):
+        for size in [*range(1, 40), 150, 400]:
+            for _ in range(20):
+                union = np.unique(draw.integers(-(2**63), 2**63 - 1, size))
+                order = draw.permutation(size)
+                apart = size - -(-percent * size // 100)
+                split = draw.integers(0, apart + 1)
+                a, b = np.delete(union, order[:split]), np.delete(union, order[split:apart])
+                assert not apart or np.intersect1d(marks(a, percent), marks(b, percent)).size
+
+
+def test_phrases_in_common_bring_no_texts_together(spark):
+    # Texts made up for the test: each is made of phrases that other texts hold too, but no two are alike.
+    draw = random.Random(9)
+    phrases = [" ".join(f"w{draw.randrange(900)}" for _ in range(6)) for _ in range(400)]
+    rows = [(i, " ".join(draw.sample(phrases, 40))) for i in range(300)]
+    rows.append((300, rows[0][1] + " end"))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = _with_sets(documents, "doc_id bigint", 3, 90).cache()
+    ids = {r.set_id for r in sets.where("doc_id IN (0, 300)").collect()}
+    assert [{r.a, r.b} for r in _meeting_points(sets).collect()] == [ids]
