@@ -24,7 +24,7 @@ from math import ceil, exp, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyscope.llm.tables import components, saved
@@ -127,13 +127,14 @@ def marks(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None = None) -> DataFrame:
+def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None = None, lists: bool = True) -> DataFrame:
     """Adds ``set_id``, ``n_shingles`` and ``shingles`` to the key columns of documents (with ``text``).
 
-    With ``percent``, the set's ``marks`` take the place of ``shingles``.
+    With ``percent``, the set's ``marks`` take the place of ``shingles``; without ``lists``, both are left out.
     """
     names = [c for c in documents.columns if c != "text"]
     content = "shingles" if percent is None else "marks"
+    added = ["set_id", "n_shingles", *[content] * lists]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,17 +142,21 @@ def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None
                 sets = list(shingle_sets(piece, words))
                 columns = [piece.column(name) for name in names]
                 columns += [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-                columns.append(_as_lists(sets if percent is None else [marks(s, percent) for s in sets]))
-                yield pa.RecordBatch.from_arrays(columns, [*names, "set_id", "n_shingles", content])
+                if lists:
+                    columns.append(_as_lists(sets if percent is None else [marks(s, percent) for s in sets]))
+                yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
-    return documents.mapInArrow(run, f"{keys}, set_id bigint, n_shingles bigint, {content} array<bigint>")
+    return documents.mapInArrow(run, f"{keys}, set_id bigint, n_shingles bigint" + f", {content} array<bigint>" * lists)
 
 
 def _meeting_points(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of set ids that connect all sets which may link, through the marks they share."""
+    """Pairs (a, b) of set ids that connect all sets which may link, through the marks they share.
+
+    Marks take more room than anything else here, so they are shuffled once and never stored.
+    """
     held = sets.select("set_id", F.explode("marks").alias("mark"))
-    shared = held.groupBy("mark").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("high")).where("hub < high").select("mark", "hub")
-    return held.join(shared, "mark").where("set_id <> hub").selectExpr("set_id AS a", "hub AS b").distinct()
+    met = held.withColumn("hub", F.min("set_id").over(Window.partitionBy("mark")))
+    return met.where("set_id <> hub").selectExpr("set_id AS a", "hub AS b").distinct()
 
 
 def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, group: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -230,8 +235,9 @@ def _texts_of(keyed: DataFrame, members: DataFrame) -> DataFrame:
 def _classified(documents: DataFrame, words: int, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Every row of documents with its set (``doc_id``, ``row_key``, ``set_id``, ``n_shingles``), and the ``root`` of each set's class."""
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    sets = saved(_with_sets(keyed, "doc_id bigint, row_key bigint", words, percent), "ngram-sets")
-    families = components(_meeting_points(sets.where("set_id IS NOT NULL")), "ngram-families")
+    sets = saved(_with_sets(keyed, "doc_id bigint, row_key bigint", words, lists=False), "ngram-sets")
+    marked = _with_sets(keyed.select("row_key", "text"), "row_key bigint", words, percent)
+    families = components(_meeting_points(marked.where("set_id IS NOT NULL")), "ngram-families")
 
     members = (
         sets.groupBy("set_id", "n_shingles").agg(F.min("row_key").alias("row_key"))
@@ -250,7 +256,7 @@ def _classified(documents: DataFrame, words: int, percent: int, block_shingles:
     )
     joined = components(links, "ngram-links").withColumnsRenamed({"node": "set_id"})
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("own")).join(joined, "set_id", "left")
-    return sets.drop("marks"), saved(classes.withColumn("root", F.coalesce("root", "set_id")), "ngram-classes")
+    return sets, saved(classes.withColumn("root", F.coalesce("root", "set_id")), "ngram-classes")
 
 
 def similarity_classes(documents: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:

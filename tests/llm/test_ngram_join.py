@@ -113,3 +113,9 @@ def test_phrases_in_common_bring_no_texts_together(spark):
     sets = _with_sets(documents, "doc_id bigint", 3, 90).cache()
     ids = {r.set_id for r in sets.where("doc_id IN (0, 300)").collect()}
     assert [{r.a, r.b} for r in _meeting_points(sets).collect()] == [ids]
+
+
+def test_marks_are_shuffled_once(spark):
+    documents = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d f")], "doc_id bigint, text string")
+    met = _meeting_points(_with_sets(documents, "doc_id bigint", 3, 50))
+    assert met._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(mark") == 1
