@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from tallyscope.sources.tables import distinct_cells, parse_measure
+from tallyscope.functions.measures import MEASURES
+from tallyscope.plans.wide import INGEST_IDENTIFIERS, long_cells, typed_snapshot
+from tallyscope.sources.tables import CODED_IDENTIFIERS, distinct_cells, parse_measure
 
 
 def test_cells_equal_those_of_distinct_records(spark):
@@ -14,3 +16,21 @@ def test_cells_equal_those_of_distinct_records(spark):
     plain = records.select("record_id", "stusab", parse_measure("a").alias("a"), parse_measure("b").alias("b")).distinct()
     cells = plain.select("record_id", "stusab", F.posexplode(F.array("a", "b")).alias("position", "value"))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, cells.collect()))
+
+
+def test_typed_records_shuffle_only_copies_and_turn_long_in_batches(spark, tmp_path):
+    # Made-up records: 200 of their own and one that was delivered twice.
+    ids = [F.lit("AA").alias(c) for c in CODED_IDENTIFIERS if c not in ("record_id", "period")]
+    counts = [(F.col("id") + i).cast("string").alias(m) for i, m in enumerate(MEASURES)]
+    made = spark.range(200).select(F.col("id").alias("record_id"), F.lit(2010).alias("period"), *ids, *counts, F.lit("2011-04-01").cast("timestamp_ntz").alias("loaded_at"))
+    made.unionAll(made.where("record_id = 7")).write.parquet(f"{tmp_path}/raw")
+    typed, _ = typed_snapshot(spark.read.parquet(f"{tmp_path}/raw"))
+    assert "Union" in typed._jdf.queryExecution().optimizedPlan().toString()
+    typed.write.parquet(f"{tmp_path}/typed")
+
+    cells = long_cells(spark.read.parquet(f"{tmp_path}/typed"))
+    assert cells.columns == [*INGEST_IDENTIFIERS, "measure", "value"]
+    assert "Batched: false" not in cells._jdf.queryExecution().executedPlan().toString()
+    found = {(r.record_id, r.measure): int(r.value) for r in cells.collect()}
+    assert found == {(k, m): k + i for k in range(200) for i, m in enumerate(MEASURES)}
+    assert cells.count() == 200 * len(MEASURES)
