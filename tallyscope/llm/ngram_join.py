@@ -7,8 +7,9 @@ Two documents link when their sets have a Jaccard similarity of at least
 1. Narrowing.  The range of hashes is cut into more parts than linked sets can
    have differences, so linked sets are equal within a part.  Sets meet on equal
    parts of several shingles each; a phrase in common does not bring them together.
-2. Families.  Documents that meet form families; a large family is dealt out
-   in blocks, so that no task holds more than two blocks.
+2. Families.  Sets that meet compare small sketches, which never show more
+   differences than there are.  Those that may link form families; a large
+   family is dealt out in blocks, so that no task holds more than two blocks.
 3. T-occurrence search.  Each block has an inverted index.  A document's short
    lists are merged through a heap, its long lists are only probed for the
    documents that the merge brings up often enough (DivideSkip).
@@ -17,7 +18,7 @@ Two documents link when their sets have a Jaccard similarity of at least
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from math import ceil, exp, log2, sqrt
@@ -38,6 +39,8 @@ IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 BLOCK_SHINGLES = 1_000_000
 #: Sets in one block, so that a family of many short texts is dealt out too.
 BLOCK_SETS = 2000
+#: The sketch of a large set takes up to one 16th of the room that its shingles take.
+SKETCHED = 16
 #: Rows of 64 bits in the bitmap that thins out texts before a join (4 MB in all).
 BITMAP_ROWS = 1 << 18
 
@@ -127,14 +130,25 @@ def marks(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None = None, lists: bool = True) -> DataFrame:
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The size of a set, then a bitmap of 2 to 4 bits a shingle in which each shingle flips one bit.
+
+    Two bitmaps differ in no more bits than their sets have differences.  The
+    two halves of a bitmap, one flipped by the other, are the bitmap of half the length.
+    """
+    bits = 64 << max(0, (len(shingles) - 1) // 32).bit_length()
+    odd = np.bincount(shingles & (bits - 1), minlength=bits) & 1
+    return np.concatenate([[len(shingles)], np.packbits(odd.astype(bool)).view(np.int64)])
+
+
+def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None = None, sketches: bool = False) -> DataFrame:
     """Adds ``set_id``, ``n_shingles`` and ``shingles`` to the key columns of documents (with ``text``).
 
-    With ``percent``, the set's ``marks`` take the place of ``shingles``; without ``lists``, both are left out.
+    With ``percent``, the set's ``marks`` take the place of ``shingles``; with ``sketches``, its ``sketch`` does.
     """
     names = [c for c in documents.columns if c != "text"]
-    content = "shingles" if percent is None else "marks"
-    added = ["set_id", "n_shingles", *[content] * lists]
+    content = "sketch" if sketches else "shingles" if percent is None else "marks"
+    added = ["set_id", "n_shingles", content]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,16 +156,16 @@ def _with_sets(documents: DataFrame, keys: str, words: int, percent: int | None
                 sets = list(shingle_sets(piece, words))
                 columns = [piece.column(name) for name in names]
                 columns += [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-                if lists:
-                    columns.append(_as_lists(sets if percent is None else [marks(s, percent) for s in sets]))
+                columns.append(_as_lists([sketch(s) if sketches else s if percent is None else marks(s, percent) for s in sets]))
                 yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
-    return documents.mapInArrow(run, f"{keys}, set_id bigint, n_shingles bigint" + f", {content} array<bigint>" * lists)
+    return documents.mapInArrow(run, f"{keys}, set_id bigint, n_shingles bigint, {content} array<bigint>")
 
 
 def _meeting_points(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of set ids that connect all sets which may link, through the marks they share.
+    """Pairs (a, b) of set ids: for each mark of a, b is the smallest set that holds it.
 
+    Two sets that may link have such a b in common, or one of them is the other's.
     Marks take more room than anything else here, so they are shuffled once and never stored.
     """
     held = sets.select("set_id", F.explode("marks").alias("mark"))
@@ -159,6 +173,24 @@ def _meeting_points(sets: DataFrame) -> DataFrame:
     return met.where("set_id <> hub").selectExpr("set_id AS a", "hub AS b").distinct()
 
 
+def alike(queries: list[np.ndarray], others: list[np.ndarray], percent: int, group: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of sketches that connect all sets which may link; arguments and results are those of ``search``."""
+    inside = group[len(queries) :]
+    shortest = min(len(s) for s in (*queries, *others)) - 1
+
+    def folded(sketches: list[np.ndarray]) -> np.ndarray:
+        return np.array([np.bitwise_xor.reduce(s[1:].reshape(-1, shortest), axis=0) for s in sketches]).view(np.uint64)
+
+    sizes, bitmaps = np.array([s[0] for s in others]), folded(others)
+    for at, (query, bitmap) in enumerate(zip(queries, folded(queries), strict=True)):
+        apart = np.bitwise_count(bitmaps ^ bitmap).sum(axis=1, dtype=np.int64)
+        possible = np.flatnonzero((inside != group[at]) & ((100 + percent) * apart <= (100 - percent) * (sizes + query[0])))
+        for other in possible.tolist():
+            if inside[other] != group[at]:
+                group[group == inside[other]] = group[at]
+                yield at, other
+
+
 def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, group: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links between sets of shingles found through an inverted index over ``indexed``.
 
@@ -198,13 +230,13 @@ def search(queries: list[np.ndarray], indexed: list[np.ndarray], percent: int, g
                 yield at, candidate
 
 
-def _search_block(percent: int):
-    """A function for applyInArrow: the links that connect the sets on the left of a block pair with those on the right."""
+def _search_block(find: Callable[..., Iterator[tuple[int, int]]], content: str, percent: int):
+    """A function for applyInArrow: the pairs that ``find`` sees between the sets on the left of a block pair and those on the right."""
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         ids = rows.column("set_id").to_numpy()
-        lists = rows.column("shingles").chunk(0)
+        lists = rows.column(content).chunk(0)
         bounds = lists.offsets.to_numpy()
         bounds, values = bounds - bounds[0], lists.flatten().to_numpy()
         _, rest = np.unique(ids, return_index=True)
@@ -212,12 +244,29 @@ def _search_block(percent: int):
         place = {at: k for k, at in enumerate(left)}
         group = np.array([*range(len(left)), *(place.get(at, len(left) + k) for k, at in enumerate(right))])
         sets = [[values[bounds[at] : bounds[at + 1]] for at in side] for side in (left, right)]
-        found = list(search(*sets, percent, group)) if left and right else []
+        found = list(find(*sets, percent, group)) if left and right else []
         return pa.table({"a": pa.array([ids[left[i]] for i, _ in found], pa.int64()), "b": pa.array([ids[right[j]] for _, j in found], pa.int64())})
 
     return run
 
 
+def _dealt(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Adds to the members of each ``family`` its number of ``blocks`` and the ``block`` that each set falls in."""
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    return members.join(blocks, "family").withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) AS int)"))
+
+
+def _found_in_blocks(dealt: DataFrame, find: Callable[..., Iterator[tuple[int, int]]], content: str, percent: int) -> DataFrame:
+    """Pairs (a, b) of set ids that ``find`` sees in the column ``content``, every two blocks of a family side by side."""
+    return (
+        dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "set_id", content)
+        .selectExpr("family", "left", "right", "block = left AS on_left", "block = right AS on_right", "set_id", content)
+        .groupBy("family", "left", "right")
+        .applyInArrow(_search_block(find, content, percent), "a bigint, b bigint")
+    )
+
+
 def _texts_of(keyed: DataFrame, members: DataFrame) -> DataFrame:
     """The members, with the texts that belong to their ``row_key``.
 
@@ -235,25 +284,21 @@ def _texts_of(keyed: DataFrame, members: DataFrame) -> DataFrame:
 def _classified(documents: DataFrame, words: int, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Every row of documents with its set (``doc_id``, ``row_key``, ``set_id``, ``n_shingles``), and the ``root`` of each set's class."""
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    sets = saved(_with_sets(keyed, "doc_id bigint, row_key bigint", words, lists=False), "ngram-sets")
+    sets = saved(_with_sets(keyed, "doc_id bigint, row_key bigint", words, sketches=True), "ngram-sets")
     marked = _with_sets(keyed.select("row_key", "text"), "row_key bigint", words, percent)
-    families = components(_meeting_points(marked.where("set_id IS NOT NULL")), "ngram-families")
+    met = saved(_meeting_points(marked.where("set_id IS NOT NULL")), "ngram-met")
+    around = met.selectExpr("a AS set_id", "b AS family").unionAll(met.selectExpr("b AS set_id", "b AS family").distinct())
+    sketched = sets.join(around, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "sketch")
+    around = saved(around.join(sketched, "set_id"), "ngram-sketches")
+    families = components(_found_in_blocks(_dealt(around, SKETCHED * block_shingles), alike, "sketch", percent), "ngram-families")
 
     members = (
         sets.groupBy("set_id", "n_shingles").agg(F.min("row_key").alias("row_key"))
         .join(families.withColumnsRenamed({"node": "set_id", "root": "family"}), "set_id")
     )
-    members = saved(members, "ngram-members")
-    blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    placed = members.join(blocks, "family").selectExpr("row_key", "family", "blocks", "cast(pmod(xxhash64(set_id), blocks) AS int) AS block")
-    links = (
-        _with_sets(_texts_of(keyed, placed), "row_key bigint, family bigint, blocks int, block int", words)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "set_id", "shingles")
-        .selectExpr("family", "left", "right", "block = left AS on_left", "block = right AS on_right", "set_id", "shingles")
-        .groupBy("family", "left", "right")
-        .applyInArrow(_search_block(percent), "a bigint, b bigint")
-    )
+    placed = _dealt(saved(members, "ngram-members"), block_shingles).select("row_key", "family", "blocks", "block")
+    with_shingles = _with_sets(_texts_of(keyed, placed), "row_key bigint, family bigint, blocks int, block int", words)
+    links = _found_in_blocks(with_shingles, search, "shingles", percent)
     joined = components(links, "ngram-links").withColumnsRenamed({"node": "set_id"})
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("own")).join(joined, "set_id", "left")
     return sets, saved(classes.withColumn("root", F.coalesce("root", "set_id")), "ngram-classes")

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tallyscope.llm.ngram_join import _meeting_points, _with_sets, marks, one_of_each_class, search, shingle_sets, similarity_classes
+from tallyscope.llm.ngram_join import _meeting_points, _with_sets, alike, marks, one_of_each_class, search, shingle_sets, similarity_classes, sketch
 
 
 def brute_force(rows, words, percent):
@@ -119,3 +119,27 @@ def test_marks_are_shuffled_once(spark):
     documents = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d f")], "doc_id bigint, text string")
     met = _meeting_points(_with_sets(documents, "doc_id bigint", 3, 50))
     assert met._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(mark") == 1
+
+
+def test_sketches_keep_every_link_and_part_other_sets():
+    draw = np.random.default_rng(4)
+    for percent, size in [(p, n) for p in (50, 80, 90) for n in (1, 5, 31, 33, 64, 400, 3000)]:
+        union = np.unique(draw.integers(-(2**63), 2**63 - 1, size))
+        apart = size - -(-percent * size // 100)
+        linked = [sketch(np.delete(union, draw.permutation(size)[:apart])), sketch(union)]
+        assert list(alike(linked[:1], linked[1:], percent, np.arange(2))) == [(0, 0)]
+    half = [np.concatenate([union[:1500], draw.integers(0, 2**62, 1500)]) for _ in range(3)]
+    assert not list(alike([sketch(half[0])], [sketch(s) for s in half[1:]], 80, np.arange(3)))
+
+
+def test_texts_that_only_meet_through_others_are_not_searched_together(spark, monkeypatch):
+    # Texts made up for the test: each shares half of its words with the next, so all of them meet, but no two are alike.
+    from tallyscope.llm import ngram_join
+
+    found = []
+    whole = ngram_join.components
+    monkeypatch.setattr(ngram_join, "components", lambda links, job: found.append((job, links.count())) or whole(links, job))
+    rows = [(i, " ".join(f"w{k}" for k in range(200 * i, 200 * i + 400))) for i in range(30)]
+    classes = similarity_classes(spark.createDataFrame(rows, "doc_id bigint, text string"), words=3, percent=80)
+    assert all(r.component_id == r.doc_id for r in classes.collect())
+    assert found == [("ngram-families", 0), ("ngram-links", 0)]
